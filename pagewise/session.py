@@ -38,6 +38,7 @@ def build_session(master: str = "local[*]", app: str = "pagewise",
     """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.speculation", "false"))
     for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
