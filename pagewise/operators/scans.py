@@ -165,7 +165,7 @@ def page_number_plan(pp: DataFrame) -> DataFrame:
     tp = F.when((J.kind(tpv) == "number") & (tp_d == F.floor(tp_d)) & (tp_d > 0), tp_d.cast("bigint"))
     total = root_total(F.col("doc"))
     pages = F.coalesce(tp, F.ceil(total / size).cast("bigint"), F.lit(1).cast("bigint"))
-    return (first.withColumn("size", size.cast("int")).withColumn("_pages", F.greatest(pages, F.lit(1)))
+    return (first.withColumn("size", size.cast("int")).withColumn("_pages", pages).where(F.col("_pages") >= 1)
             .select(*RUN_KEY, "size", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_pages"))).alias("page"))
             .select(*RUN_KEY, "page", "size"))
 
