@@ -70,19 +70,34 @@ def kept_requests(planned: DataFrame) -> DataFrame:
     return req.join(first, ["rkey", "planned_at", "request_id"], "left_semi")
 
 
-def _bucket(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(BUCKET_S * 1_000_000)).cast("bigint")
+# Bucket widths for the freshness join, by response lifetime: each response is listed in at most
+# about 60 buckets of its class, and each request looks up its bucket in every class.
+LIFETIME_CLASSES = ((86_400, 3_600), (60 * 86_400, 86_400), (None, 30 * 86_400))
+
+
+def _bucket(ts: Column, width_s: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(width_s * 1_000_000)).cast("bigint")
 
 
 def fresh_matches(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Per kept request: skip flag and the fresh saved response with the latest fetched_at."""
     saved = (expiry(pages).where(F.col("reusable"))
-             .select("page_id", "fetched_at", "expires_at",
+             .select("page_id", "fetched_at", "expires_at", "lifetime_s",
                      request_key(F.col("api_id"), F.col("method"), F.col("request_url")).alias("rkey")))
-    spans = saved.withColumn("bucket", F.explode(F.sequence(_bucket(F.col("fetched_at")), _bucket(F.col("expires_at")))))
-    reqs = requests.select("request_id", "rkey", "planned_at").withColumn("bucket", _bucket(F.col("planned_at")))
-    pairs = reqs.join(spans, ["rkey", "bucket"]).where(
-        (F.col("fetched_at") <= F.col("planned_at")) & (F.col("planned_at") < F.col("expires_at")))
+    reqs = requests.select("request_id", "rkey", "planned_at")
+    pairs = None
+    low = -1
+    for high, width in LIFETIME_CLASSES:
+        in_class = F.col("lifetime_s") > low
+        if high is not None:
+            in_class = in_class & (F.col("lifetime_s") <= high)
+        cls = saved.where(in_class)
+        spans = cls.withColumn("bucket", F.explode(F.sequence(_bucket(F.col("fetched_at"), width),
+                                                              _bucket(F.col("expires_at"), width))))
+        part = reqs.withColumn("bucket", _bucket(F.col("planned_at"), width)).join(spans, ["rkey", "bucket"])
+        pairs = part if pairs is None else pairs.unionByName(part)
+        low = high or low
+    pairs = pairs.where((F.col("fetched_at") <= F.col("planned_at")) & (F.col("planned_at") < F.col("expires_at")))
     best = pairs.groupBy("request_id").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     return (requests.select("request_id").join(best, "request_id", "left")
             .withColumn("skip", F.col("page_id").isNotNull()))
