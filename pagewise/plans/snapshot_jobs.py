@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagewise.functions import json as J
 from pagewise.operators import records as R
 from pagewise.operators import scans as S
-from pagewise.session import scratch_path
+from pagewise.session import scratch_path, version_stamp
 from pagewise.sources import tables
 
 
@@ -46,15 +46,20 @@ def _same(a: str, b: str):
 
 
 def snapshot_changes(pages: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per (target, record id): the record in the latest and in the previous complete read.
+
+    One conditional aggregation per (target, id) lines the two reads up, so the
+    keyed records are computed once (no self-join of the two reads).
+    """
     runs, keyed = complete_run_records(pages, endpoints)
-    new = keyed.where(F.col("rank") == 1).select("target_id", "record_id", F.col("record").alias("new"),
-                                                 F.col("run_id").alias("new_run"))
-    old = keyed.where(F.col("rank") == 2).select("target_id", "record_id", F.col("record").alias("old"),
-                                                 F.col("run_id").alias("old_run"))
-    latest_run = runs.where(F.col("rank") == 1).select("target_id", F.col("run_id").alias("latest_run"))
-    prev_run = runs.where(F.col("rank") == 2).select("target_id", F.col("run_id").alias("prev_run"))
-    both = new.join(old, ["target_id", "record_id"], "full_outer")
-    return both.join(latest_run, "target_id", "left").join(prev_run, "target_id", "left")
+    latest, previous = F.col("rank") == 1, F.col("rank") == 2
+    both = keyed.groupBy("target_id", "record_id").agg(
+        F.max(F.when(latest, F.col("record"))).alias("new"), F.max(F.when(latest, F.col("run_id"))).alias("new_run"),
+        F.max(F.when(previous, F.col("record"))).alias("old"), F.max(F.when(previous, F.col("run_id"))).alias("old_run"))
+    per_target = runs.groupBy("target_id").agg(
+        F.max(F.when(latest, F.col("run_id"))).alias("latest_run"),
+        F.max(F.when(previous, F.col("run_id"))).alias("prev_run"))
+    return both.join(per_target, "target_id", "left")
 
 
 def snapshot_upsert(spark: SparkSession, folder: str, state_path: str | None = None) -> DataFrame:
@@ -62,7 +67,8 @@ def snapshot_upsert(spark: SparkSession, folder: str, state_path: str | None = N
 
     The merge is a full outer join of the latest and previous complete reads by
     (target_id, record_id); the current state (inserted, updated and unchanged
-    records; deletes removed) is written by key, so a rerun writes the same table.
+    records; deletes removed) is written by key as a new version of the state
+    table (older versions are kept, never deleted), so a rerun writes the same state.
     """
     ch = snapshot_changes(tables.pages(spark, folder), tables.endpoints(spark, folder))
     change = (F.when(F.col("new").isNull(), "delete").when(F.col("old").isNull(), "insert")
@@ -71,10 +77,18 @@ def snapshot_upsert(spark: SparkSession, folder: str, state_path: str | None = N
                     F.coalesce(F.col("new_run"), F.col("old_run")).alias("run_id"), change.alias("change"))
     state_path = state_path or scratch_path(spark, "snapshot_state")
     (out.where(F.col("change") != "delete").select("target_id", "record_id", "record", "run_id")
-     .repartition("target_id").write.mode("overwrite").partitionBy("target_id").parquet(state_path))
+     .repartition("target_id").write.mode("errorifexists").partitionBy("target_id")
+     .parquet(f"{state_path}/version={version_stamp()}"))
     return out
 
 
+def current_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The newest version of a keyed state table written by ``snapshot_upsert``."""
+    versions = spark.read.parquet(state_path)
+    newest = versions.agg(F.max("version").alias("version"))
+    return versions.join(newest, "version", "left_semi").drop("version")
+
+
 def diff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     ch = snapshot_changes(tables.pages(spark, folder), tables.endpoints(spark, folder))
     ch = ch.where(F.col("prev_run").isNotNull())

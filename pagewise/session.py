@@ -8,6 +8,7 @@ keeps the last value of a repeated JSON key, as the APIs we load emit them.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,3 +72,8 @@ def checkpoint_root(spark: SparkSession, fallback_parent: str | None = None) ->
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique location under the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def version_stamp() -> str:
+    """A sortable, unique folder label for one write attempt (nanosecond time, then a random part)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

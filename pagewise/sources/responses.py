@@ -37,7 +37,7 @@ def read_body_files(spark: SparkSession, bodies_dir: str, metadata: DataFrame) -
 
 
 def write_json_lines(pages: DataFrame, path: str) -> None:
-    pages.write.mode("overwrite").json(path)
+    pages.write.mode("errorifexists").json(path)
 
 
 def profile(pages: DataFrame) -> DataFrame:

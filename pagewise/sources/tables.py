@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagewise.session import configure
+
 # Tables a loader deployment keeps: two configuration tables and six landed ones.
 CONFIG_TABLES = ("api_endpoints", "rate_tiers")
 LANDED_TABLES = ("fetch_targets", "api_pages", "offset_commits", "planned_requests",
@@ -16,7 +18,12 @@ LANDED_TABLES = ("fetch_targets", "api_pages", "offset_commits", "planned_reques
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table ``name`` stored as ``{folder}/{name}.parquet``."""
+    """Read one table ``name`` stored as ``{folder}/{name}.parquet``.
+
+    The session gets the settings the jobs rely on first (UTC time, Variant
+    parsing that keeps a repeated key's last value, adaptive execution).
+    """
+    configure(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
