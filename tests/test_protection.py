@@ -113,3 +113,10 @@ def test_fail_tolerance_stops_on_bad_page(spark, data_dir):
     ok = error_jobs.error_split(pages, eps.withColumn("error_tolerance", F.lit("IGNORE")))
     error_jobs.check_tolerance(ok)
     assert ok.count() == split.count()
+
+
+def test_endpoint_key_stays_out_of_job_plans(spark, data_dir):
+    df = load_jobs.order_priority_summary(spark, str(data_dir / "sf0.001"))
+    plan = df._jdf.queryExecution().toString().lower()
+    assert KEY.hex() not in plan
+    assert "broadcastnestedloopjoin" not in df._jdf.queryExecution().executedPlan().toString().lower()
