@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_S = 3600
 
 
-def running_call_state(calls: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def running_call_state(calls: DataFrame, bucket_s: int = DEFAULT_BUCKET_S, carry: DataFrame | None = None) -> DataFrame:
     """Add streak, calls, error_rate and mean_ms after each call (per api_id, by ts then request_id).
 
     ``calls`` needs api_id, request_id, ts, success and duration_ms (NULL adds 0).
+    ``carry`` (api_id, n0, s0, d0, streak0) gives the state before the first call
+    of each endpoint, for continuing a history computed earlier. The raw running
+    totals come out as ``successes`` and ``duration_total``.
     """
     b_us = bucket_s * 1_000_000
     df = calls.withColumn("_b", F.floor(F.unix_micros(F.col("ts")) / F.lit(b_us)).cast("bigint"))
@@ -55,7 +58,15 @@ def running_call_state(calls: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> Da
                                              ignorenulls=True).over(before))
                .withColumn("streak_in", F.when(F.col("_last_s").isNull(), F.col("c_f"))
                            .otherwise(F.col("_last_s.trailing") + F.col("c_f") - F.col("_last_s._cf_incl")))
-               .select("api_id", "_b", "c_n", "c_s", "c_d", "streak_in"))
+               .select("api_id", "_b", "c_n", "c_s", "c_d", "streak_in", "_last_s"))
+    if carry is not None:
+        c = carry.select("api_id", "n0", "s0", "d0", "streak0")
+        summary = (summary.join(c, "api_id", "left").na.fill(0, ["n0", "s0", "d0", "streak0"])
+                   .withColumn("c_n", F.col("c_n") + F.col("n0")).withColumn("c_s", F.col("c_s") + F.col("s0"))
+                   .withColumn("c_d", F.col("c_d") + F.col("d0"))
+                   .withColumn("streak_in", F.when(F.col("_last_s").isNull(), F.col("streak_in") + F.col("streak0"))
+                               .otherwise(F.col("streak_in"))))
+    summary = summary.select("api_id", "_b", "c_n", "c_s", "c_d", "streak_in")
 
     out = df.join(summary, ["api_id", "_b"], "left")
     calls_so_far = F.col("c_n") + F.col("_n")
@@ -65,6 +76,8 @@ def running_call_state(calls: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> Da
             .withColumn("calls", calls_so_far.cast("bigint"))
             .withColumn("error_rate", 1 - (F.col("c_s") + F.col("_s")) / calls_so_far)
             .withColumn("mean_ms", F.floor((F.col("c_d") + F.col("_d")) / calls_so_far).cast("bigint"))
+            .withColumn("successes", (F.col("c_s") + F.col("_s")).cast("bigint"))
+            .withColumn("duration_total", (F.col("c_d") + F.col("_d")).cast("bigint"))
             .drop("_b", "_n", "_f", "_s", "_d", "_f_at_succ", "c_n", "c_s", "c_d", "streak_in"))
 
 
