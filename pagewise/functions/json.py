@@ -113,8 +113,15 @@ def field(variant: Column, path: str) -> Column:
 
 
 def text(value: Column) -> Column:
-    """Text form of a Variant: strings unquoted, other values as JSON, NULL for null."""
-    return F.try_variant_get(value, "$", "string")
+    """Text form of a Variant: strings unquoted, other values as JSON, NULL for null.
+
+    A number written with a fraction but integral (``222.0``) is kept by Variant as
+    a decimal of scale 0 and would print as ``222``; it gets its ``.0`` back, as it
+    reads in the JSON. (The schema is only looked at for integer-looking text.)
+    """
+    t = F.try_variant_get(value, "$", "string")
+    fractional = F.schema_of_variant(value).rlike(r"^DECIMAL\(\d+,0\)$")
+    return F.when(t.rlike(r"^-?[0-9]+$") & fractional, F.concat(t, F.lit(".0"))).otherwise(t)
 
 
 def json_text(value: Column) -> Column:

@@ -21,8 +21,10 @@ from pagewise.functions import json as J
 
 
 def _integral_number(v: Column) -> Column:
+    """Written as an integer. Variant keeps integer literals as integer types; a decimal of
+    scale 0 means a fraction like ``5.0``, unless it is too long for a bigint (19+ digits)."""
     t = F.upper(F.schema_of_variant(v))
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$")
 
 
 def to_long(v: Column) -> Column:
