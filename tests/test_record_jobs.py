@@ -176,3 +176,89 @@ def test_validate_fields(spark, data_dir, folder):
     got = {(r.page_id, r.pos): (r.email, r.ssn, r.name, list(r.violations))
            for r in record_jobs.validate_fields(spark, str(path)).collect()}
     assert got == want
+
+
+def number_text(x):
+    if x is None or x != x or x in (float("inf"), float("-inf")):
+        return None
+    if x == int(x) and abs(x) < 9e18:
+        return str(int(x))
+    r = repr(x)
+    if "e" in r:
+        from decimal import Decimal
+        r = format(Decimal(r), "f")
+    return r
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_derive_math(spark, data_dir, folder):
+    path = data_dir / folder
+    want = {}
+    for r in recs(path, {"orders"}):
+        q = number(field(r["record"], "items[0].quantity")[1])
+        p = number(field(r["record"], "items[0].price")[1])
+        total = number_text(q * p) if q is not None and p is not None else None
+        share = number_text(p / q) if q not in (None, 0) and p is not None else None
+        want[(r["page_id"], r["pos"])] = (total, share)
+    got = {(r.page_id, r.pos): (r.line_total, r.unit_share) for r in record_jobs.derive_math(spark, str(path)).collect()}
+    assert got == want
+
+
+def is_int(v):
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+def iso_ok(v):
+    from datetime import datetime
+    if not isinstance(v, str):
+        return None
+    t = v.strip()
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)", t):
+        return None
+    try:
+        return datetime.fromisoformat(t.replace("z", "Z").replace("Z", "+00:00"))
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_enforce_schema(spark, data_dir, folder):
+    path = data_dir / folder
+    eps = brute.table(path, "api_endpoints").set_index("api_id")
+    schema = record_jobs.ORDER_PRODUCT_SCHEMA
+    want = {}
+    for r in recs(path, {"orders", "products"}):
+        rec = r["record"] if isinstance(r["record"], dict) else {}
+        bad = []
+        for f, t in schema.items():
+            v = rec.get(f)
+            if v is None:
+                continue
+            ok = {"bigint": is_int(v), "double": isinstance(v, (int, float)) and not isinstance(v, bool),
+                  "string": isinstance(v, str), "boolean": isinstance(v, bool),
+                  "timestamp": iso_ok(v) is not None}[t]
+            if not ok:
+                bad.append(f)
+        fits = not bad
+        want[(r["page_id"], r["pos"])] = (r["api_id"], fits, sorted(bad), fits or eps.loc[r["api_id"], "schema_enforce"] != "STRICT")
+    got = {(r.page_id, r.pos): (r.api_id, r.fits, list(r.bad_fields), r.accepted)
+           for r in record_jobs.enforce_schema(spark, str(path)).collect()}
+    assert got == want
+
+
+def value_or(rec, key, default=None):
+    return rec.get(key) if rec.get(key) is not None else default
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_map_fields_and_apply_rule(spark, data_dir, folder):
+    path = data_dir / folder
+    want = {}
+    for r in recs(path, {"users"}):
+        rec = r["record"] if isinstance(r["record"], dict) else {}
+        want[(r["page_id"], r["pos"])] = brute.canon({
+            "user": {"id": value_or(rec, "id"), "name": value_or(rec, "name")},
+            "contact": {"email": value_or(rec, "email", "unknown")},
+            "private": {"ssn": value_or(rec, "ssn")}, "notes": value_or(rec, "notes")})
+    got = {(r.page_id, r.pos): brute.canon(json.loads(r.out)) for r in record_jobs.map_fields(spark, str(path)).collect()}
+    assert got == want
