@@ -46,10 +46,14 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 
 def winning_pages(pages: DataFrame) -> DataFrame:
-    """One good page per (target_id, run_id, page_no): 2xx, valid JSON, latest then largest id."""
-    good = (pages.where(http_ok(F.col("status")))
-            .withColumn("doc", J.parse_body(F.col("body")))
-            .where(F.col("doc").isNotNull()))
+    """One good page per (target_id, run_id, page_no): 2xx, valid JSON, latest then largest id.
+
+    Pages that already carry a parsed ``doc`` column are not parsed again.
+    """
+    good = pages.where(http_ok(F.col("status")))
+    if "doc" not in good.columns:
+        good = good.withColumn("doc", J.parse_body(F.col("body")))
+    good = good.where(F.col("doc").isNotNull())
     w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     return good.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

@@ -202,7 +202,7 @@ def pagination_stats(spark: SparkSession, folder: str) -> DataFrame:
                   F.min(ne).cast("int").alias("min_records"), F.max(ne).cast("int").alias("max_records"),
                   F.avg(ne).alias("avg_records"),
                   F.avg(F.when(F.col("good"), F.col("duration_ms"))).alias("avg_ms")))
-    done = run_completion(eps, pages, tg)
+    done = run_completion(eps, rows, tg)
     return stats.join(done, ["target_id", "run_id"], "left").select(
         "target_id", "run_id", "attempts", "pages", "empty_pages", "retries", "records", "min_records",
         "max_records", "avg_records", "avg_ms", F.coalesce(F.col("complete"), F.lit(False)).alias("complete"))
