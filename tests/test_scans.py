@@ -211,3 +211,55 @@ def test_page_continuations(spark, data_dir, folder):
     got = {r.page_id: (r.next_link, r.cursor, r.more, r.total)
            for r in scan_jobs.page_continuations(spark, str(path)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pagination_complete(spark, data_dir, folder):
+    path = data_dir / folder
+    eps, tg = endpoint_map(path), brute.table(path, "fetch_targets").set_index("target_id")
+    want = {}
+    for (t, run), g in winners(path).groupby(["target_id", "run_id"]):
+        api = g["api_id"].iloc[0]
+        e = eps.loc[api]
+        g = g.sort_values("page_no")
+        last = g.iloc[-1]
+        recs = records_of(last["doc"], e["data_pointer"])
+        size = 100 if e["page_size"] != e["page_size"] else e["page_size"]
+        if e["pagination_type"] == "LINK_HEADER":
+            raw = last["response_headers"]
+            hdrs = {k: list(v) for k, v in (raw.items() if isinstance(raw, dict) else (raw or []))}
+            done = link_next(hdrs) is None
+        elif e["offset_mode"] == "SIMPLE_INCREMENTING":
+            done = not (len(recs) > 0 and len(recs) >= size)
+        elif e["offset_mode"] == "CHAINING":
+            cur = start(tg.loc[t, "initial_offset"] if t in tg.index else None, e["initial_offset"])
+            changed = False
+            for r in g.itertuples():
+                rs = records_of(r.doc, e["data_pointer"])
+                out = cur
+                if rs:
+                    found, v = brute.pointer(rs[-1], e["offset_pointer"])
+                    v = text(v) if found else None
+                    if v is not None and v.strip():
+                        out = v.strip()
+                changed = cur != out
+                cur = out
+            done = not changed
+        elif e["offset_mode"] == "CURSOR_PAGINATION":
+            found, v = brute.pointer(last["doc"], e["next_page_pointer"]) if e["next_page_pointer"] else (False, None)
+            cur = text(v) if found and (isinstance(v, str) or (isinstance(v, (int, float)) and not isinstance(v, bool))) else None
+            done = cur is None or cur.strip() == ""
+        elif e["offset_mode"] == "ODATA_PAGINATION":
+            d = last["doc"] if isinstance(last["doc"], dict) else {}
+            nl = text(d.get("@odata.nextLink"))
+            done = not (nl is not None and nl.strip())
+        else:
+            tps = [int(d["total_pages"]) for d in g["doc"] if isinstance(d, dict)
+                   and isinstance(d.get("total_pages"), (int, float)) and not isinstance(d.get("total_pages"), bool)]
+            nos = set(g["page_no"])
+            n = max(tps) if tps else max(nos)
+            done = n >= 1 and all(i in nos for i in range(1, n + 1))
+        want[(t, run)] = done
+    got = {(r.target_id, r.run_id): r.complete for r in scan_jobs.pagination_stats(spark, str(path)).collect()
+           if (r.target_id, r.run_id) in want}
+    assert got == want
