@@ -69,6 +69,7 @@ def snapshot_upsert(spark: SparkSession, folder: str, state_path: str | None = N
     (target_id, record_id); the current state (inserted, updated and unchanged
     records; deletes removed) is written by key as a new version of the state
     table (older versions are kept, never deleted), so a rerun writes the same state.
+    The change rows are written too and returned as stored.
     """
     ch = snapshot_changes(tables.pages(spark, folder), tables.endpoints(spark, folder))
     change = (F.when(F.col("new").isNull(), "delete").when(F.col("old").isNull(), "insert")
@@ -76,15 +77,19 @@ def snapshot_upsert(spark: SparkSession, folder: str, state_path: str | None = N
     out = ch.select("target_id", "record_id", F.col("new").alias("record"),
                     F.coalesce(F.col("new_run"), F.col("old_run")).alias("run_id"), change.alias("change"))
     state_path = state_path or scratch_path(spark, "snapshot_state")
-    (out.where(F.col("change") != "delete").select("target_id", "record_id", "record", "run_id")
+    version = version_stamp()
+    changes_path = f"{state_path}/changes/version={version}"
+    out.write.mode("errorifexists").parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    (changes.where(F.col("change") != "delete").select("target_id", "record_id", "record", "run_id")
      .repartition("target_id").write.mode("errorifexists").partitionBy("target_id")
-     .parquet(f"{state_path}/version={version_stamp()}"))
-    return out
+     .parquet(f"{state_path}/state/version={version}"))
+    return changes
 
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The newest version of a keyed state table written by ``snapshot_upsert``."""
-    versions = spark.read.parquet(state_path)
+    versions = spark.read.parquet(f"{state_path}/state")
     newest = versions.agg(F.max("version").alias("version"))
     return versions.join(newest, "version", "left_semi").drop("version")
 
