@@ -133,9 +133,13 @@ def limit_pages(spark: SparkSession, folder: str, default_limit: int = 1000) ->
                  F.max(F.when(keep, F.col("page_no"))).alias("last_page_no")))
 
 
-def page_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Per winning page: mode, start, records before it, and the page-level cursor/link offset."""
-    eps, pages, tg = tables.endpoints(spark, folder), tables.pages(spark, folder), tables.targets(spark, folder)
+def page_offsets(spark: SparkSession, folder: str, pages: DataFrame | None = None) -> DataFrame:
+    """Per winning page: mode, start, records before it, and the page-level cursor/link offset.
+
+    ``pages`` may be pages already parsed (with ``doc``), which are then not parsed again.
+    """
+    eps, tg = tables.endpoints(spark, folder), tables.targets(spark, folder)
+    pages = tables.pages(spark, folder) if pages is None else pages
     pp = S.page_records(pages, eps)
     pp = pp.join(tg.select("target_id", F.col("initial_offset").alias("t_initial_offset")), "target_id", "left")
     start = F.coalesce(S.integer_text(S.start_value(F.col("t_initial_offset"), F.col("ep_initial_offset"))), F.lit(0))
