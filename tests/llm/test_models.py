@@ -20,7 +20,7 @@ FILE = str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
 
 def quality_example(rng: random.Random, good: int) -> str:
     words = ["".join(rng.choice("aeiounrst") for _ in range(rng.randint(2, 8))) for _ in range(rng.randint(20, 80))]
-    return " ".join(words) if good else rng.choice([" ".join(w.upper() + "!!" for w in words), " ".join(words[:2] * 30)])
+    return " ".join(words) if good else rng.choice([" ".join(w.upper() + "!!" for w in words), " ".join(words[:1] * 60)])
 
 
 def test_classifier_on_held_out_texts(spark):
