@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pagewise.llm.arrow_text import map_texts, utf8
 from pagewise.llm.numeric_text import RunHashes, TextBlock, grams, repeated
 
-#: Largest allowed share of a text's word characters inside repeated runs of so many words (published web-text rules).
+#: Largest allowed share of a text's word characters inside runs of so many words that occurred before (published web-text
+#: rules).
 MAX_REPEATED = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Largest allowed share of lines that repeat an earlier one, and of symbols per word.
 MAX_REPEATED_LINES = 0.30
@@ -21,7 +22,7 @@ SYMBOLS = b"#*$%&|<>"
 SHORT_RUN = 3
 
 
-def covered_chars(first: np.ndarray, n: int, flags: np.ndarray, n_words: int) -> np.ndarray:
+def covered_words(first: np.ndarray, n: int, flags: np.ndarray, n_words: int) -> np.ndarray:
     """Which words stand in a flagged run of ``n`` words."""
     edges = np.zeros(n_words + 1, np.int64)
     np.add.at(edges, first[flags], 1)
@@ -48,12 +49,12 @@ def measure(texts: list[bytes], max_repeated: dict[int, float]) -> dict[str, np.
 
     runs = RunHashes(words.hashes)
     first, hashes = grams(words, SHORT_RUN, runs)
-    inside = covered_chars(first, SHORT_RUN, repeated(hashes, words.text[first])[0], len(size))
+    inside = covered_words(first, SHORT_RUN, repeated(hashes, words.text[first])[0], len(size))
     out["n_repeat_words"] = np.bincount(words.text[inside], minlength=count)
     shares = []
     for n in max_repeated:
         first, hashes = grams(words, n, runs)
-        inside = covered_chars(first, n, repeated(hashes, words.text[first])[0], len(size))
+        inside = covered_words(first, n, repeated(hashes, words.text[first])[1], len(size))
         shares.append(np.bincount(words.text[inside], size[inside], minlength=count) / np.maximum(out["word_chars"], 1))
     out["repeated_shares"] = np.array(shares).reshape(len(max_repeated), count).T
     return out
@@ -64,7 +65,8 @@ def score_repetition(docs: DataFrame, max_repeated: dict[int, float] | None = No
     """Repetition figures and verdict of each document.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, n_lines,
-    repeated_shares (one share of characters per run length of ``max_repeated``, ascending).
+    repeated_shares (for each run length of ``max_repeated``, ascending: the share of word characters in runs that
+    occurred before in the text).
 
     ``base_failed``: fewer than ``min_words`` words, or over half of them in runs of three words found twice.
     ``kept``: that is not so, and no share is over its limit. Null and empty texts have no words, so they fail.
