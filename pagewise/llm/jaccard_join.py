@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pagewise.llm.arrow_text import map_texts, utf8
+from pagewise.llm.arrow_text import map_texts, slices, utf8
 from pagewise.llm.components import connected_components, stored
 from pagewise.llm.numeric_text import RunHashes, TextBlock, grams, scramble
 
@@ -56,25 +56,24 @@ class Bands:
     percent: int
 
     def largest(self) -> np.ndarray:
-        """The largest set size of each band; sizes grow by a ninth from band to band."""
+        """The largest set size of each band; sizes grow by a quarter from band to band."""
         sizes, top = [], 1
         while top < 1 << 40:
             sizes.append(top)
-            top += 1 + top // 9
+            top += 1 + top // 4
         return np.array(sizes)
 
     def blocks(self, largest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Blocks of a sketch, and the spare ones among them: similar sets have one more equal block than the spare ones."""
-        differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        spare = np.where(differ > 0, 1 + differ // 40, 0)
-        return differ + 1 + spare, spare
+        """Blocks of a sketch, and how many of them stand for a set: one more than similar sets can differ in."""
+        named = 2 * largest * (100 - self.percent) // (100 + self.percent) + 1
+        return np.where(named > 1, named + 1 + named // 4, 1), named
 
 
 def block_keys(hashes: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and key of each sketch block; texts with the same key have an equal block in the same band.
+    """Text number and key of the sketch blocks that stand for each text.
 
-    Empty blocks say nothing of a text. They are left out unless the text has more of them than spare blocks: two
-    similar texts then still share a key, as they cannot both have lost all their equal blocks.
+    If at most D of all blocks differ between two texts, then the first D + 1 blocks of both, in any order that depends on the
+    blocks' contents alone, have one in common. Blocks with most shingles come first here, as they say most of a text.
     """
     sizes = np.diff(starts)
     largest = bands.largest()
@@ -84,23 +83,23 @@ def block_keys(hashes: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
     for step in range(int((top - own).max(initial=0)) + 1):
         texts = np.flatnonzero((sizes > 0) & (own + step <= top))
         band = own[texts] + step
-        count, spare = bands.blocks(largest[band])
+        count, named = bands.blocks(largest[band])
         offset = np.cumsum(count) - count
         pick = np.repeat(starts[texts], sizes[texts]) + np.arange(sizes[texts].sum()) - np.repeat(
             np.cumsum(sizes[texts]) - sizes[texts], sizes[texts])
         mixed = scramble(hashes[pick] + np.uint64(1))
-        block = np.repeat(offset, sizes[texts]) + ((mixed >> np.uint64(20)) % np.repeat(count, sizes[texts]).astype(
-            np.uint64)).astype(np.int64)
-        # the exclusive or of codes of the flipped bits stands for the block's 2**20 bits
+        block = np.repeat(offset, sizes[texts]) + (mixed % np.repeat(count, sizes[texts]).astype(np.uint64)).astype(np.int64)
+        # the exclusive or of the flipped bits' codes stands for the bits of a block
         state = np.zeros(count.sum(), np.uint64)
-        np.bitwise_xor.at(state, block, scramble((mixed & np.uint64(0xFFFFF)) + np.uint64(1)))
+        np.bitwise_xor.at(state, block, scramble(mixed))
         owner = np.repeat(np.arange(len(texts)), count)
         number = np.arange(len(state)) - np.repeat(offset, count)
-        empty = state == 0
-        keep = ~empty | (np.bincount(owner[empty], minlength=len(texts)) > spare)[owner]
         place = scramble((np.repeat(band, count) * (1 << 40) + number).astype(np.uint64) + np.uint64(1))
+        key = scramble(state + place)
+        order = np.lexsort((key, -np.bincount(block, minlength=len(state)), owner))
+        keep = order[number < np.repeat(named, count)]
         owners.append(texts[owner[keep]])
-        keys.append(scramble(state + place)[keep])
+        keys.append(key[keep])
     return np.concatenate(owners), np.concatenate(keys)
 
 
@@ -176,56 +175,60 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def summarise(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """row_key, doc_id, n_shingles, node (one number per distinct shingle set; null if empty) and block keys."""
-    bands = Bands(percent)
+def nodes_of(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One number for each text's shingle set, alike for equal sets; null if it is empty."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(hashes))])
+    sizes = np.diff(starts)
+    return pa.array(scramble(sums[starts[1:]] - sums[starts[:-1]] + sizes.astype(np.uint64)).view(np.int64), mask=sizes == 0)
+
 
+def summarise(docs: DataFrame, width: int) -> DataFrame:
+    """row_key, doc_id, n_shingles and node of each document."""
     def describe(part: pa.RecordBatch) -> dict:
         hashes, starts = shingle_sets(utf8(part.column("text")), width)
-        sizes = np.diff(starts)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(hashes))])
-        node = scramble(sums[starts[1:]] - sums[starts[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-        owner, keys = block_keys(hashes, starts, bands)
-        order = np.argsort(owner, kind="stable")
-        ends = np.searchsorted(owner[order], np.arange(len(sizes) + 1)).astype(np.int32)
-        return {"n_shingles": pa.array(sizes), "node": pa.array(node, mask=sizes == 0),
-                "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))}
+        return {"n_shingles": pa.array(np.diff(starts)), "node": nodes_of(hashes, starts)}
 
-    return map_texts(docs.select("doc_id", "text", row_key().alias("row_key")), describe,
-                     "n_shingles bigint, node bigint, keys array<bigint>", keep=("row_key", "doc_id"))
+    return map_texts(docs.select("doc_id", "text", row_key().alias("row_key")), describe, "n_shingles bigint, node bigint",
+                     keep=("row_key", "doc_id"))
 
 
-def tie_blocks(sets: DataFrame) -> DataFrame:
-    """Ties (a, b) between nodes with an equal block, each to the smallest node of that block.
+def tie_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Ties (a, b) between nodes with a common block, each to the smallest node of that block.
 
-    Equal blocks within one Arrow batch are tied first, so of a widespread key each batch passes on one row only.
+    Equal blocks within one Arrow batch are tied first, so of a widespread key each batch passes on one row only. Such early
+    ties travel as rows of their own, under a key that spreads them.
     """
+    bands = Bands(percent)
+
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            keys = lists.flatten().to_numpy()
-            nodes = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
+            found = []
+            for part in slices(batch, "text"):
+                hashes, starts = shingle_sets(utf8(part.column("text")), width)
+                owner, keys = block_keys(hashes, starts, bands)
+                found.append((keys.view(np.int64), nodes_of(hashes, starts).fill_null(0).to_numpy()[owner]))
+            if not found:
+                continue
+            keys, nodes = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((nodes, keys))
             keys, nodes = keys[order], nodes[order]
             new = np.ones(len(keys), bool)
             new[1:] = keys[1:] != keys[:-1]
             head = nodes[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(keys) else nodes
-            more = ~new & (nodes != head)
-            # a tie needs no partner from other batches; its own node as key spreads such rows
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([keys[new], nodes[more]])), pa.array(np.concatenate([nodes[new], nodes[more]])),
-                 pa.array(np.concatenate([head[new], head[more]]), mask=np.repeat([True, False], [new.sum(), more.sum()]))],
-                ["key", "node", "head"])
+            pairs = np.unique(np.stack([nodes, head])[:, ~new & (nodes != head)], axis=1)
+            # both ends of an early tie get the same key of their own
+            early = scramble(pairs[0].view(np.uint64) * np.uint64(3) + pairs[1].view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[new], early, early])),
+                                              pa.array(np.concatenate([nodes[new], pairs[0], pairs[1]]))], ["key", "node"])
 
-    rows = sets.where("node is not null").select("node", "keys").mapInArrow(fold, "key bigint, node bigint, head bigint")
-    first = F.expr("min(node) over (partition by head is null, key order by node)")
-    return rows.select("node", F.coalesce("head", first).alias("head")).where("node <> head").select(
-        F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    rows = docs.select("text").mapInArrow(fold, "key bigint, node bigint")
+    head = F.expr("min(node) over (partition by key order by node)")
+    return rows.select(F.col("node").alias("a"), head.alias("b")).where("a <> b").distinct()
 
 
 def find_links(docs: DataFrame, sets: DataFrame, width: int, percent: int, group_shingles: int) -> DataFrame:
     """Links (a, b) that tie every node to all it is linked with, directly or through others."""
-    clusters = connected_components(tie_blocks(sets))
+    clusters = connected_components(tie_blocks(docs, width, percent))
     nodes = (sets.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n"))
              .join(clusters, "node"))
     parts = nodes.groupBy("component").agg(F.ceil(F.sum("n") / group_shingles).alias("parts"))
@@ -259,7 +262,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, group_sh
 
     Null and empty texts have no shingles and stand alone. Repeated rows are linked like any equal texts.
     """
-    sets = stored(summarise(docs, width, percent), "shingles")
+    sets = stored(summarise(docs, width), "shingles")
     groups = connected_components(find_links(docs, sets, width, percent, group_shingles))
     ids = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id")).join(groups, "node", "left")
     smallest = ids.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
