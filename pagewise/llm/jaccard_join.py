@@ -23,7 +23,9 @@ from pagewise.llm.components import connected_components, stored
 from pagewise.llm.numeric_text import RunHashes, TextBlock, grams, scramble
 
 #: Shingles that one comparison task holds. Clusters with more are compared in several tasks.
-GROUP_SHINGLES = 2_000_000
+GROUP_SHINGLES = 400_000
+#: Block keys that are looked through for early ties at once.
+TIED_KEYS = 500_000
 #: 64-bit words of the sketch used inside a cluster.
 SKETCH_WORDS = 16
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -195,31 +197,37 @@ def summarise(docs: DataFrame, width: int) -> DataFrame:
 def tie_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Ties (a, b) between nodes with a common block, each to the smallest node of that block.
 
-    Equal blocks within one Arrow batch are tied first, so of a widespread key each batch passes on one row only. Such early
+    Equal blocks within TIED_KEYS keys are tied first, so of a widespread key only one row of each such lot goes on. Such early
     ties travel as rows of their own, under a key that spreads them.
     """
     bands = Bands(percent)
 
+    def tie(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, nodes = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((nodes, keys))
+        keys, nodes = keys[order], nodes[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        head = nodes[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(keys) else nodes
+        pairs = np.unique(np.stack([nodes, head])[:, ~new & (nodes != head)], axis=1)
+        # both ends of an early tie get the same key of their own
+        early = scramble(pairs[0].view(np.uint64) * np.uint64(3) + pairs[1].view(np.uint64)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[new], early, early])),
+                                           pa.array(np.concatenate([nodes[new], pairs[0], pairs[1]]))], ["key", "node"])
+
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
-            found = []
             for part in slices(batch, "text"):
                 hashes, starts = shingle_sets(utf8(part.column("text")), width)
                 owner, keys = block_keys(hashes, starts, bands)
                 found.append((keys.view(np.int64), nodes_of(hashes, starts).fill_null(0).to_numpy()[owner]))
-            if not found:
-                continue
-            keys, nodes = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((nodes, keys))
-            keys, nodes = keys[order], nodes[order]
-            new = np.ones(len(keys), bool)
-            new[1:] = keys[1:] != keys[:-1]
-            head = nodes[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(keys) else nodes
-            pairs = np.unique(np.stack([nodes, head])[:, ~new & (nodes != head)], axis=1)
-            # both ends of an early tie get the same key of their own
-            early = scramble(pairs[0].view(np.uint64) * np.uint64(3) + pairs[1].view(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[new], early, early])),
-                                              pa.array(np.concatenate([nodes[new], pairs[0], pairs[1]]))], ["key", "node"])
+                size += len(keys)
+                if size >= TIED_KEYS:
+                    yield tie(found)
+                    found, size = [], 0
+        if found:
+            yield tie(found)
 
     rows = docs.select("text").mapInArrow(fold, "key bigint, node bigint")
     head = F.expr("min(node) over (partition by key order by node)")
