@@ -117,11 +117,11 @@ def text(value: Column) -> Column:
 
     A number written with a fraction but integral (``222.0``) is kept by Variant as
     a decimal of scale 0 and would print as ``222``; it gets its ``.0`` back, as it
-    reads in the JSON. (The schema is only looked at for integer-looking text.)
+    reads in the JSON. Longer integers are decimals of scale 0 themselves and stay as they are.
     """
     t = F.try_variant_get(value, "$", "string")
     fractional = F.schema_of_variant(value).rlike(r"^DECIMAL\(\d+,0\)$")
-    return F.when(t.rlike(r"^-?[0-9]+$") & fractional, F.concat(t, F.lit(".0"))).otherwise(t)
+    return F.when(t.rlike(r"^-?[0-9]{1,18}$") & fractional, F.concat(t, F.lit(".0"))).otherwise(t)
 
 
 def json_text(value: Column) -> Column:
@@ -170,11 +170,20 @@ def has_key(value: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.map_keys(as_object(value)), F.lit(key)), F.lit(False))
 
 
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def numeric_text(value: Column) -> Column:
+    """The trimmed text of a string value if it reads as a decimal number; NULL for words such as NaN and suffixes."""
+    t = F.trim(F.try_variant_get(value, "$", "string"))
+    return F.when(t.rlike(NUMBER_TEXT), t)
+
+
 def number(value: Column) -> Column:
     """A JSON number, or numeric text, as double; NULL otherwise."""
     k = kind(value)
     return (F.when(k == "number", F.try_variant_get(value, "$", "double"))
-            .when(k == "string", F.trim(F.try_variant_get(value, "$", "string")).try_cast("double")))
+            .when(k == "string", numeric_text(value).try_cast("double")))
 
 
 def decimal_number(value: Column, precision: int = 38, scale: int = 10) -> Column:
@@ -182,7 +191,7 @@ def decimal_number(value: Column, precision: int = 38, scale: int = 10) -> Colum
     k = kind(value)
     dtype = f"decimal({precision},{scale})"
     return (F.when(k == "number", F.try_variant_get(value, "$", dtype))
-            .when(k == "string", F.trim(F.try_variant_get(value, "$", "string")).try_cast(dtype)))
+            .when(k == "string", numeric_text(value).try_cast(dtype)))
 
 
 def iso_timestamp(text_col: Column) -> Column:

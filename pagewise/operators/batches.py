@@ -1,8 +1,8 @@
 """User callbacks over chunks of landed page bodies.
 
-Each body is cut into chunks of at most ``chunk_chars`` characters and a
-caller's function runs on every chunk inside the tasks (``mapInArrow``), so the
-work is spread over the pages' partitions. The callback gets the chunk's UTF-8
+A caller's function runs on every body inside the tasks (``mapInArrow``), so the
+work is spread over the pages' partitions. Bodies are whole unless the caller asks
+for chunks of at most ``chunk_chars`` characters, for functions that read a stream. The callback gets the chunk's UTF-8
 bytes and returns ``(data, count, error)``; an exception it raises is caught and
 reported as an error row, so one bad chunk never stops the job.
 """
@@ -18,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_CHARS = 65_536
 OUTPUT_SCHEMA = ("page_id long, chunk_no int, chunk_chars long, data string, count long, error boolean, "
                  "error_message string")
 Callback = Callable[[bytes], tuple[str | None, int, bool]]
@@ -45,7 +44,7 @@ def count_records(chunk: bytes) -> tuple[str | None, int, bool]:
 
 
 def process_batches(pages: DataFrame, callback: Callback = count_records,
-                    chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+                    chunk_chars: int | None = None) -> DataFrame:
     """One row per (page, chunk): the callback's data, record count and error flag."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = pa.schema([("page_id", pa.int64()), ("chunk_no", pa.int32()), ("chunk_chars", pa.int64()),
@@ -59,8 +58,9 @@ def process_batches(pages: DataFrame, callback: Callback = count_records,
             for pid, body in zip(ids, bodies):
                 if body is None:
                     continue
-                for no, start in enumerate(range(0, max(len(body), 1), chunk_chars)):
-                    piece = body[start:start + chunk_chars]
+                size = chunk_chars or max(len(body), 1)
+                for no, start in enumerate(range(0, max(len(body), 1), size)):
+                    piece = body[start:start + size]
                     try:
                         data, count, error = callback(piece.encode("utf-8"))
                         msg = None

@@ -33,10 +33,11 @@ def crawl_seeds(spark: SparkSession, folder: str) -> DataFrame:
     q = RQ.query_pairs(F.col("query_params"))
     template = F.when(q == "", template).otherwise(
         F.concat(template, F.when(F.instr(template, "?") > 0, F.lit("&")).otherwise(F.lit("?")), q))
-    seeds = (first.join(vals.select("target_id", template.alias("url_template"), "base_url"), "target_id")
+    seeds = (first.join(vals.select("target_id", template.alias("url_template"), "base_url", "vars_only"), "target_id")
              .join(cursors, "target_id", "left")
              .join(eps.select("api_id", "offset_mode", "pagination_type", "data_pointer", "next_page_pointer",
-                              "offset_pointer", "page_size", "max_pages"), "api_id", "left"))
+                              "offset_pointer", "page_size", "request_body"), "api_id", "left")
+             .withColumn("body_template", TM.fill(F.col("request_body"), F.col("vars_only"))))
     resumed = F.col("source") == "commit"
     odata_resume = resumed & (F.col("offset_mode") == "ODATA_PAGINATION") & F.col("cursor").startswith("/")
     url = (F.when(odata_resume, F.concat(U.origin(F.col("base_url")), F.col("cursor")))

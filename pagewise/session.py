@@ -54,13 +54,15 @@ def checkpoint_root(spark: SparkSession, fallback_parent: str | None = None) ->
 
     Reads ``spark.checkpoint.dir`` from the session. Only when that is unset
     (local runs and tests) a fresh folder under ``fallback_parent`` (or the
-    system temporary folder) is created and registered.
+    system temporary folder) is created and registered; on a cluster that is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     parent = fallback_parent or os.environ.get("TMPDIR", "/tmp")
     path = os.path.join(parent, f"pagewise-ckpt-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
