@@ -24,10 +24,12 @@ from pagewise.llm.numeric_text import RunHashes, TextBlock, grams, scramble
 
 #: Shingles that one comparison task holds. Clusters with more are compared in several tasks.
 GROUP_SHINGLES = 400_000
-#: Block keys that are looked through for early ties at once.
+#: Block keys that are looked through for equal texts at once.
 TIED_KEYS = 500_000
-#: 64-bit words of the sketch used inside a cluster.
-SKETCH_WORDS = 16
+#: Nodes of one block whose sketches are compared in one task.
+BLOCK_NODES = 10_000
+#: 64-bit words of the sketch by which two texts are compared before their sets are.
+SKETCH_WORDS = 32
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -105,15 +107,37 @@ def block_keys(hashes: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
     return np.concatenate(owners), np.concatenate(keys)
 
 
+def sketches(hashes: np.ndarray, owner: np.ndarray, count: int, words: int) -> np.ndarray:
+    """A sketch of ``words`` 64-bit words for each text: every shingle flips one bit."""
+    mixed = scramble(hashes)
+    out = np.zeros((count, words), np.uint64)
+    np.bitwise_xor.at(out, (owner, (mixed >> np.uint64(6)) % np.uint64(words)), np.uint64(1) << (mixed & np.uint64(63)))
+    return out
+
+
+def plausible(sketch: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each text of a block the first text that it may be linked with by sketch, directly or through others."""
+    root, left = np.full(len(sizes), -1), np.arange(len(sizes))
+    while len(left):
+        first, left = left[0], left[1:]
+        root[first], open_ = first, [first]
+        while open_ and len(left):
+            at = open_.pop()
+            apart = np.bitwise_count(sketch[left] ^ sketch[at]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (sizes[at] + sizes[left]) * (100 - percent)
+            root[left[near]] = first
+            open_ += left[near].tolist()
+            left = left[~near]
+    return root
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of the first set that it is linked with, directly or through others."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     joined, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
     begin = np.cumsum(sizes) - sizes
-    sketch = np.zeros((n, SKETCH_WORDS), np.uint64)
-    mixed = scramble(joined)
-    np.bitwise_xor.at(sketch, (owner, (mixed >> np.uint64(6)) % np.uint64(SKETCH_WORDS)), np.uint64(1) << (mixed & np.uint64(63)))
+    sketch = sketches(joined, owner, n, SKETCH_WORDS)
     root, left = np.full(n, -1), np.arange(n)
     while len(left):
         first, left = left[0], left[1:]
@@ -185,35 +209,32 @@ def nodes_of(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def summarise(docs: DataFrame, width: int) -> DataFrame:
-    """row_key, doc_id, n_shingles and node of each document."""
+    """row_key, doc_id, n_shingles, node and sketch of each document."""
     def describe(part: pa.RecordBatch) -> dict:
         hashes, starts = shingle_sets(utf8(part.column("text")), width)
-        return {"n_shingles": pa.array(np.diff(starts)), "node": nodes_of(hashes, starts)}
+        sizes = np.diff(starts)
+        bits = sketches(hashes, np.repeat(np.arange(len(sizes)), sizes), len(sizes), SKETCH_WORDS)
+        return {"n_shingles": pa.array(sizes), "node": nodes_of(hashes, starts),
+                "sketch": pa.array([row.tobytes() for row in bits], pa.binary())}
 
-    return map_texts(docs.select("doc_id", "text", row_key().alias("row_key")), describe, "n_shingles bigint, node bigint",
-                     keep=("row_key", "doc_id"))
+    return map_texts(docs.select("doc_id", "text", row_key().alias("row_key")), describe,
+                     "n_shingles bigint, node bigint, sketch binary", keep=("row_key", "doc_id"))
 
 
 def tie_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Ties (a, b) between nodes with a common block, each to the smallest node of that block.
+    """Ties (key, a, b) between nodes with a common block, each to the smallest node of that block.
 
-    Equal blocks within TIED_KEYS keys are tied first, so of a widespread key only one row of each such lot goes on. Such early
-    ties travel as rows of their own, under a key that spreads them.
+    Equal texts within TIED_KEYS keys are folded first, so a large group of copies passes on few rows.
     """
     bands = Bands(percent)
 
-    def tie(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def folded(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, nodes = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((nodes, keys))
         keys, nodes = keys[order], nodes[order]
         new = np.ones(len(keys), bool)
-        new[1:] = keys[1:] != keys[:-1]
-        head = nodes[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(keys) else nodes
-        pairs = np.unique(np.stack([nodes, head])[:, ~new & (nodes != head)], axis=1)
-        # both ends of an early tie get the same key of their own
-        early = scramble(pairs[0].view(np.uint64) * np.uint64(3) + pairs[1].view(np.uint64)).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[new], early, early])),
-                                           pa.array(np.concatenate([nodes[new], pairs[0], pairs[1]]))], ["key", "node"])
+        new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+        return pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array(nodes[new])], ["key", "node"])
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -224,19 +245,60 @@ def tie_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 found.append((keys.view(np.int64), nodes_of(hashes, starts).fill_null(0).to_numpy()[owner]))
                 size += len(keys)
                 if size >= TIED_KEYS:
-                    yield tie(found)
+                    yield folded(found)
                     found, size = [], 0
         if found:
-            yield tie(found)
+            yield folded(found)
 
     rows = docs.select("text").mapInArrow(fold, "key bigint, node bigint")
     head = F.expr("min(node) over (partition by key order by node)")
-    return rows.select(F.col("node").alias("a"), head.alias("b")).where("a <> b").distinct()
+    return rows.select("key", F.col("node").alias("a"), head.alias("b")).where("a <> b")
+
+
+def plausible_ties(ties: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Ties (a, b) that connect, within each block, all nodes whose sketches do not rule out a link.
+
+    A widespread shingle can fill a block of many unlike texts; without this step it would tie them into one cluster. A block
+    with more than BLOCK_NODES nodes is looked through in lots, whose first nodes stay tied unseen.
+    """
+    # blocks with the same members say the same, so one of them is enough
+    blocks = ties.groupBy("key", "b").agg(F.count(F.lit(1)).alias("more"), F.sum(F.xxhash64("a").cast("decimal(38,0)")).alias("all"))
+    blocks = blocks.groupBy("b", "more", "all").agg(F.min("key").alias("key"))
+    ties = ties.join(blocks.select("key", "more"), "key")
+    lot = F.pmod(F.xxhash64("a"), F.ceil(F.col("more") / BLOCK_NODES))
+    rows = ties.select("b", F.col("a").alias("node"), F.xxhash64("key", lot).alias("lot"), "more")
+    heads = rows.select("b", F.col("b").alias("node"), "lot", "more").distinct()
+    nodes = sets.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch"))
+    rows = rows.union(heads).join(nodes, "node").select("lot", "node", "n", "sketch", (F.col("more") > BLOCK_NODES).alias("wide"), "b")
+
+    def check(lots: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in lots:
+            lot = batch.column("lot").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(lot)) + 1).tolist(), len(lot)]
+            for low, high in zip(cuts, cuts[1:]):
+                if held and held[-1]["lot"][0] != batch["lot"][low]:
+                    yield links(held)
+                    held = []
+                held.append(batch.slice(low, high - low))
+        if held:
+            yield links(held)
+
+    def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        node, at = np.unique(rows["node"].to_numpy(), return_index=True)
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)[at]
+        root = node[plausible(sketch, rows["n"].to_numpy()[at], percent)]
+        if rows["wide"][0].as_py():
+            node, root = np.concatenate([node, np.unique(root)]), np.concatenate([root, np.full(len(np.unique(root)), rows["b"][0].as_py())])
+        return pa.RecordBatch.from_arrays([pa.array(node[node != root]), pa.array(root[node != root])], ["a", "b"])
+
+    return rows.repartition("lot").sortWithinPartitions("lot").mapInArrow(check, "a bigint, b bigint").distinct()
 
 
 def find_links(docs: DataFrame, sets: DataFrame, width: int, percent: int, group_shingles: int) -> DataFrame:
     """Links (a, b) that tie every node to all it is linked with, directly or through others."""
-    clusters = connected_components(tie_blocks(docs, width, percent))
+    clusters = connected_components(plausible_ties(stored(tie_blocks(docs, width, percent), "ties"), sets, percent))
     nodes = (sets.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n"))
              .join(clusters, "node"))
     parts = nodes.groupBy("component").agg(F.ceil(F.sum("n") / group_shingles).alias("parts"))
