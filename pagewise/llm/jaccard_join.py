@@ -25,7 +25,7 @@ from pagewise.llm.numeric_text import RunHashes, TextBlock, grams, scramble
 #: Shingles that one comparison task holds. Clusters with more are compared in several tasks.
 GROUP_SHINGLES = 400_000
 #: Block keys that are looked through for equal texts at once.
-TIED_KEYS = 500_000
+TIED_KEYS = 200_000
 #: Nodes of one block whose sketches are compared in one task.
 BLOCK_NODES = 10_000
 #: 64-bit words of the sketch by which two texts are compared before their sets are.
