@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 #: Rows and UTF-8 bytes handled at once inside a task. A single longer text still forms a slice of its own.
 SLICE_ROWS = 1024
 SLICE_BYTES = 1 << 20
+#: Bytes of rows that Spark hands to a Python worker at once. A single longer row still forms a batch of its own.
+BATCH_BYTES = 4 << 20
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -36,6 +38,16 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
+def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow(fn, schema)`` with batches of bounded size, however long the texts are.
+
+    Spark takes the limit from the session, so it also holds for the session's other Arrow functions.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(fn, schema)
+
+
 def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text",
               keep: tuple[str, ...] = (), read: tuple[str, ...] = ()) -> DataFrame:
     """Apply ``fn`` to bounded slices of ``docs``; it returns a dict of new columns.
@@ -53,7 +65,7 @@ def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str
                 new = fn(part)
                 yield pa.RecordBatch.from_arrays([*(part.column(k) for k in keep), *(new[n] for n in made.names)], names)
 
-    return slim.mapInArrow(run, StructType([*(slim.schema[k] for k in keep), *made]))
+    return map_batches(slim, run, StructType([*(slim.schema[k] for k in keep), *made]))
 
 
 def replace_texts(docs: DataFrame, fn: Callable[[list[str | None]], list[str | None]]) -> DataFrame:
@@ -78,4 +90,4 @@ def replace_texts(docs: DataFrame, fn: Callable[[list[str | None]], list[str | N
                 keep = pa.array([a == b or b is not None for a, b in zip(old, new)], pa.bool_())
                 yield pa.RecordBatch.from_arrays(arrays, names=names).filter(keep)
 
-    return docs.mapInArrow(run, schema)
+    return map_batches(docs, run, schema)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pagewise.llm.arrow_text import map_texts
+from pagewise.llm.arrow_text import map_batches, map_texts
 from pagewise.llm.bpe_automaton import tokenizer
 
 
@@ -46,4 +46,4 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  [*part.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", StringType())]))
+    return map_batches(encoded, decode, StructType([*encoded.schema, StructField("decoded", StringType())]))

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pagewise.llm.arrow_text import map_texts, slices, utf8
+from pagewise.llm.arrow_text import map_batches, map_texts, slices, utf8
 from pagewise.llm.components import connected_components, stored
 from pagewise.llm.numeric_text import RunHashes, TextBlock, grams, scramble
 
@@ -192,8 +192,8 @@ def compare_groups(rows: DataFrame, width: int, percent: int) -> DataFrame:
         if groups:
             yield flush(groups, nodes, texts)
 
-    return (rows.select("group", "node", "text").repartition("group").sortWithinPartitions("group")
-            .mapInArrow(run, "a bigint, b bigint"))
+    rows = rows.select("group", "node", "text").repartition("group").sortWithinPartitions("group")
+    return map_batches(rows, run, "a bigint, b bigint")
 
 
 def row_key() -> Column:
@@ -250,7 +250,7 @@ def tie_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
         if found:
             yield folded(found)
 
-    rows = docs.select("text").mapInArrow(fold, "key bigint, node bigint")
+    rows = map_batches(docs.select("text"), fold, "key bigint, node bigint")
     head = F.expr("min(node) over (partition by key order by node)")
     return rows.select("key", F.col("node").alias("a"), head.alias("b")).where("a <> b")
 
@@ -293,7 +293,7 @@ def plausible_ties(ties: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             node, root = np.concatenate([node, np.unique(root)]), np.concatenate([root, np.full(len(np.unique(root)), rows["b"][0].as_py())])
         return pa.RecordBatch.from_arrays([pa.array(node[node != root]), pa.array(root[node != root])], ["a", "b"])
 
-    return rows.repartition("lot").sortWithinPartitions("lot").mapInArrow(check, "a bigint, b bigint").distinct()
+    return map_batches(rows.repartition("lot").sortWithinPartitions("lot"), check, "a bigint, b bigint").distinct()
 
 
 def find_links(docs: DataFrame, sets: DataFrame, width: int, percent: int, group_shingles: int) -> DataFrame:

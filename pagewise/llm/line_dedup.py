@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from pagewise.llm.arrow_text import slices, utf8
+from pagewise.llm.arrow_text import map_batches, slices, utf8
 from pagewise.llm.jaccard_join import row_key
 from pagewise.llm.numeric_text import RunHashes, TextBlock
 
@@ -79,7 +79,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = M
                  pa.array(line[keep]), pa.array(start[keep], mask=new[keep])], ["window", "doc", "row_key", "line", "start"])
 
     slim = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).cast("bigint").alias("doc"), row_key().alias("row_key"), "text")
-    rows = slim.mapInArrow(fold, "window bigint, doc bigint, row_key bigint, line bigint, start bigint")
+    rows = map_batches(slim, fold, "window bigint, doc bigint, row_key bigint, line bigint, start bigint")
     order = "over (partition by start is null, window order by doc, row_key, line)"
     first = rows.withColumn("head", F.expr(f"first(struct(row_key, line)) {order}"))
     same = F.col("row_key") == F.col("head.row_key")
@@ -132,8 +132,8 @@ def report_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words:
                     ["doc_id", "n_lines", "n_removed", "text"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _with_spans(docs.select("doc_id", "text"), size, min_words).mapInArrow(
-        cut, f"doc_id {kind}, n_lines bigint, n_removed bigint, text string")
+    return map_batches(_with_spans(docs.select("doc_id", "text"), size, min_words), cut,
+                       f"doc_id {kind}, n_lines bigint, n_removed bigint, text string")
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -158,4 +158,4 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words: in
                 yield pa.RecordBatch.from_arrays(list(arrays.values()), schema.names).filter(
                     pa.array([not c or bool(t.strip()) for t, c in zip(texts, changed)], pa.bool_()))
 
-    return _with_spans(docs, size, min_words).mapInArrow(cut, schema)
+    return map_batches(_with_spans(docs, size, min_words), cut, schema)

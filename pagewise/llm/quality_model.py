@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from pagewise.llm.arrow_text import map_texts, slices, utf8
+from pagewise.llm.arrow_text import map_batches, map_texts, slices, utf8
 from pagewise.llm.numeric_text import RunHashes, TextBlock, scramble
 
 #: Labelled documents used for training at most, half of them of each class. This bounds the driver's work and memory.
@@ -138,4 +138,4 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
             for part in slices(batch, "text"):
                 yield part.filter(pa.array(model.score(utf8(part.column("text"))) >= threshold))
 
-    return docs.mapInArrow(judge, docs.schema)
+    return map_batches(docs, judge, docs.schema)

@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.fs as fs
 from pyspark.sql import DataFrame, functions as F
 
-from pagewise.llm.arrow_text import slices, utf8
+from pagewise.llm.arrow_text import map_batches, slices, utf8
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Uncompressed payload after which a writer starts its next package.
@@ -183,7 +183,7 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0, package_
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in done], pa.string()), pa.array([n for _, n in done], pa.int64())],
                                          ["path", "records"])
 
-    return rows.mapInArrow(write, "path string, records bigint")
+    return map_batches(rows, write, "path string, records bigint")
 
 
 def read_archives(packages: DataFrame, folder: str) -> DataFrame:
@@ -219,5 +219,5 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
 
     kind = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                       ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.string())])
-    return packages.select("path").mapInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, "
-                                              "payload_bytes bigint, payload_digest string, payload string")
+    return map_batches(packages.select("path"), read, "page_id bigint, url string, record_type string, refers_to bigint, "
+                       "payload_bytes bigint, payload_digest string, payload string")
