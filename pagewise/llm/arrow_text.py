@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 #: Rows and UTF-8 bytes handled at once inside a task. A single longer text still forms a slice of its own.
 SLICE_ROWS = 1024
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: Bytes of rows that Spark hands to a Python worker at once. A single longer row still forms a batch of its own.
 BATCH_BYTES = 4 << 20
 

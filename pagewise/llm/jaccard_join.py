@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pagewise.llm.arrow_text import map_batches, map_texts, slices, utf8
+from pagewise.llm.arrow_text import SLICE_BYTES, map_batches, map_texts, slices, utf8
 from pagewise.llm.components import connected_components, stored
 from pagewise.llm.numeric_text import RunHashes, TextBlock, grams, scramble
 
@@ -53,6 +53,19 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
+def each_set(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """The shingle hashes of each text, worked out for about SLICE_BYTES of text at a time."""
+    sets, lot, size = [], [], 0
+    for number, text in enumerate(texts, 1):
+        lot.append(text)
+        size += len(text)
+        if size >= SLICE_BYTES or number == len(texts):
+            hashes, starts = shingle_sets(lot, width)
+            sets += np.split(hashes, starts[1:-1])
+            lot, size = [], 0
+    return sets
+
+
 @dataclass(frozen=True)
 class Bands:
     """Size bands, and how many blocks a sketch has in each."""
@@ -168,12 +181,12 @@ def compare_groups(rows: DataFrame, width: int, percent: int) -> DataFrame:
     A group is held in one task, so it must be of bounded size. Many small groups are worked on together.
     """
     def flush(groups: list[int], nodes: list[int], texts: list[bytes]) -> pa.RecordBatch:
-        hashes, starts = shingle_sets(texts, width)
+        sets = each_set(texts, width)
         a, b = [], []
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
         for low, high in zip(cuts, cuts[1:]):
             order = sorted({nodes[i]: i for i in range(low, high)}.items())
-            root = linked([hashes[starts[i]:starts[i + 1]] for _, i in order], percent)
+            root = linked([sets[i] for _, i in order], percent)
             a += [node for (node, _), r in zip(order, root) if order[r][0] != node]
             b += [order[r][0] for (node, _), r in zip(order, root) if order[r][0] != node]
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
