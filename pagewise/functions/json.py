@@ -11,6 +11,7 @@ Variant path string by Spark expressions, so a pointer may come from a column
 
 from __future__ import annotations
 
+import itertools
 import re
 
 from pyspark.sql import Column
@@ -66,8 +67,16 @@ def at_pointer(variant: Column, pointer: Column | str | None) -> Column:
     if isinstance(pointer, str):
         return at_path(variant, *literal_pointer_paths(pointer))
     index_path, key_path = pointer_paths(pointer)
+    segs = pointer_segments(pointer)
+
+    def step(value: Column, seg: Column) -> Column:
+        return F.coalesce(*[F.try_variant_get(value, F.concat(F.lit("$"), _step(seg, index)), "variant") for index in (True, False)])
+
+    # Only a pointer with several segments of digits can need both readings at once.
+    mixed = F.size(F.filter(segs, lambda s: s.rlike("^[0-9]+$"))) > 1
     return F.coalesce(F.try_variant_get(variant, index_path, "variant"),
-                      F.try_variant_get(variant, key_path, "variant"))
+                      F.try_variant_get(variant, key_path, "variant"),
+                      F.when(mixed, F.aggregate(segs, variant, step)))
 
 
 def at_path(variant: Column, *paths: str) -> Column:
@@ -80,15 +89,14 @@ def _quote_key(key: str) -> str:
     return f"['{key}']" if '"' in key else f'["{key}"]'
 
 
-def literal_pointer_paths(pointer: str) -> tuple[str, str]:
-    """Python twin of ``pointer_paths`` for pointers known when the plan is built."""
+def literal_pointer_paths(pointer: str) -> tuple[str, ...]:
+    """Variant paths for a pointer known when the plan is built: each segment of digits as an index, and as a key."""
     rest = pointer[1:] if pointer.startswith("/") else pointer
     if rest == "":
-        return "$", "$"
+        return ("$",)
     segs = [s.replace("~1", "/").replace("~0", "~") for s in rest.split("/")]
-    as_index = "$" + "".join(f"[{s}]" if s.isdigit() else _quote_key(s) for s in segs)
-    as_key = "$" + "".join(_quote_key(s) for s in segs)
-    return as_index, as_key
+    steps = [[f"[{s}]", _quote_key(s)] if s.isdigit() else [_quote_key(s)] for s in segs]
+    return tuple("$" + "".join(path) for path in itertools.product(*steps))
 
 
 _DOTTED = re.compile(r"^([^\[\]]*)(?:\[(\d+)\])?$")

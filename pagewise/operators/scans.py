@@ -86,10 +86,11 @@ def last_record_value(doc: Column, data_pointer: Column, pointer: Column) -> Col
 
 
 def keyset(pp: DataFrame, targets: DataFrame) -> DataFrame:
-    """Offset before and after each page: the last record's offset field, a blank keeps the old one."""
+    """Offset before and after each page: the last record's offset field; a blank, or no such field set, keeps the old one."""
     df = pp.join(targets.select("target_id", F.col("initial_offset").alias("t_initial_offset")),
                  "target_id", "left")
-    own = last_record_value(F.col("doc"), F.col("data_pointer"), F.col("offset_pointer"))
+    own = F.when(F.col("offset_pointer").isNotNull(),
+                 last_record_value(F.col("doc"), F.col("data_pointer"), F.col("offset_pointer")))
     w = Window.partitionBy(*RUN_KEY).orderBy("page_no")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions import errors as E
 from pagewise.functions import redact as X
 from pagewise.operators import records as R
+from pagewise.plans import load_jobs
+from pagewise.session import scratch_path
 from pagewise.sinks import dead_letters as DL
 from pagewise.sources import tables
 
 
+log = logging.getLogger(__name__)
+
+
 class ToleranceError(RuntimeError):
     """Raised when an endpoint with FAIL tolerance has a page that cannot be read."""
 
@@ -81,17 +88,30 @@ def check_tolerance(split: DataFrame) -> None:
                              f"cannot be read and the endpoint does not tolerate errors")
 
 
-def split_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Good and erring pages of every endpoint (use ``check_tolerance`` to enforce FAIL)."""
-    split = error_split(tables.pages(spark, folder), tables.endpoints(spark, folder))
-    return split.select("page_id", "api_id", "ok", "error")
+def tolerance_failures(split: DataFrame) -> DataFrame:
+    """Endpoints that do not tolerate errors but have bad pages: api_id, page_id (the smallest) and bad_pages."""
+    bad = split.where(~F.col("ok") & (F.coalesce(F.col("error_tolerance"), F.lit("FAIL")) == "FAIL"))
+    return bad.groupBy("api_id").agg(F.min("page_id").alias("page_id"), F.count("*").alias("bad_pages"))
+
 
+def split_errors(spark: SparkSession, folder: str, out_root: str | None = None, stop: bool = False) -> DataFrame:
+    """Good and erring pages of every endpoint.
 
-def skipped_dead_letters(pages: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Dead letters of the pages an IGNORE endpoint skips."""
-    ign = endpoints.where(F.col("error_tolerance") == "IGNORE").select("api_id", "topic")
-    bad = R.unreadable_pages(pages).join(ign, "api_id")
-    return DL.page_dead_letters(bad, F.lit(True))
+    Bad pages are written as dead letters under ``out_root``, and a table ``failures`` there names a bad page for each
+    endpoint that does not tolerate errors. Such a failure is logged; with ``stop`` it raises ``ToleranceError``.
+    """
+    eps, pages = tables.endpoints(spark, folder), tables.pages(spark, folder)
+    out_root = out_root or scratch_path(spark, "error_split")
+    DL.write_dead_letters(load_jobs.load_dead_letters(pages, eps), f"{out_root}/dead_letters", mode="errorifexists")
+    split = error_split(pages, eps)
+    failures = tolerance_failures(split)
+    failures.write.parquet(f"{out_root}/failures")
+    failures = spark.read.schema(failures.schema).parquet(f"{out_root}/failures")
+    for row in failures.toLocalIterator():
+        log.error("endpoint %s does not tolerate errors, but page %s cannot be read", row.api_id, row.page_id)
+    if stop:
+        check_tolerance(split)
+    return split.select("page_id", "api_id", "ok", "error")
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:

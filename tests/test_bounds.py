@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
 from pagewise.operators.batches import process_batches
-from pagewise.plans import load_jobs
+from pagewise.plans import error_jobs, load_jobs
 from pagewise.plans.chain_jobs import endpoint_tree
 from pagewise.session import checkpoint_root
 
@@ -58,3 +58,25 @@ def test_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(Session())
+
+
+def test_each_segment_of_digits_is_an_index_or_a_key(spark):
+    doc = json.dumps({"data": [{"2024": {"7": ["a", "b"]}}, 5], "3": {"4": "c"}})
+    want = {"/data/0/2024/7/1": "b", "/data/1": "5", "/3/4": "c", "/data/2024": None, "/data/0/2024/8/1": None}
+    df = spark.createDataFrame([(doc, p) for p in want], "j string, p string").withColumn("v", F.parse_json("j"))
+    assert {r.p: r.t for r in df.select("p", J.text(J.at_pointer(F.col("v"), F.col("p"))).alias("t")).collect()} == want
+    row = df.limit(1).select(*[J.text(J.at_pointer(F.col("v"), p)).alias(p) for p in want]).first()
+    assert row.asDict() == want
+
+
+def test_split_errors_keeps_bad_pages_and_reports_failures(spark, data_dir, scratch):
+    folder, out = str(data_dir / "sf0.01"), f"{scratch}/split"
+    bad = {r.page_id: r.api_id for r in error_jobs.split_errors(spark, folder, out).where("not ok").collect()}
+    assert bad and {r.page_id for r in spark.read.parquet(f"{out}/dead_letters").collect()} == set(bad)
+    tolerance = {r.api_id: r.error_tolerance for r in spark.read.parquet(f"{folder}/api_endpoints.parquet").collect()}
+    strict = {api for api in bad.values() if tolerance[api] != "IGNORE"}
+    failures = {r.api_id: r.page_id for r in spark.read.parquet(f"{out}/failures").collect()}
+    assert failures == {api: min(p for p, a in bad.items() if a == api) for api in strict} != {}
+    with pytest.raises(error_jobs.ToleranceError):
+        error_jobs.split_errors(spark, folder, f"{scratch}/strict", stop=True)
+    assert spark.read.parquet(f"{scratch}/strict/failures").count() == len(strict)

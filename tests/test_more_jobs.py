@@ -21,7 +21,7 @@ def test_chain_requests(spark, data_dir, folder):
     eps = brute.table(path, "api_endpoints")
     want = {}
     recs = brute.records(path)
-    # Without a pointer the key is the whole parent record, whose JSON text has Variant's sorted key order.
+    # Without a pointer to the parent's key there is nothing to ask for.
     with_pointer = eps[eps["parent_api_id"].notna() & eps["parent_value_pointer"].notna()]
     for ch in with_pointer.itertuples():
         for r in recs:
@@ -35,8 +35,7 @@ def test_chain_requests(spark, data_dir, folder):
             url = url.replace("${parent_value}", key).replace("${parent_api_id}", ch.parent_api_id)
             k = (ch.api_id, key)
             want[k] = (url, want.get(k, (url, 0))[1] + 1)
-    got = {(r.api_id, r.parent_key): (r.url, r.parents) for r in request_jobs.chain(spark, str(path)).collect()
-           if r.api_id in set(with_pointer["api_id"])}
+    got = {(r.api_id, r.parent_key): (r.url, r.parents) for r in request_jobs.chain(spark, str(path)).collect()}
     assert got == want
 
 

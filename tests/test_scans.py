@@ -83,7 +83,7 @@ def test_scan_keyset(spark, data_dir, folder):
         for r in g.sort_values("page_no").itertuples():
             recs = records_of(r.doc, eps.loc[api, "data_pointer"])
             out = cur
-            if recs:
+            if recs and isinstance(eps.loc[api, "offset_pointer"], str):
                 found, v = brute.pointer(recs[-1], eps.loc[api, "offset_pointer"])
                 v = text(v) if found else None
                 if v is not None and v.strip() != "":
