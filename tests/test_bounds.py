@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
+from pagewise.operators import records as R
 from pagewise.operators.batches import process_batches
 from pagewise.plans import error_jobs, load_jobs
 from pagewise.plans.chain_jobs import endpoint_tree
 from pagewise.session import checkpoint_root
+from pagewise.sources import tables
 
 
 def test_large_bodies_reach_the_callback_whole(spark):
@@ -80,3 +82,23 @@ def test_split_errors_keeps_bad_pages_and_reports_failures(spark, data_dir, scra
     with pytest.raises(error_jobs.ToleranceError):
         error_jobs.split_errors(spark, folder, f"{scratch}/strict", stop=True)
     assert spark.read.parquet(f"{scratch}/strict/failures").count() == len(strict)
+
+
+def without_nulls(value):
+    if isinstance(value, dict):
+        return {k: without_nulls(v) for k, v in value.items() if v is not None}
+    return [without_nulls(v) for v in value] if isinstance(value, list) else value
+
+
+def test_typed_tables_hold_the_records(spark, data_dir, scratch):
+    folder, out = str(data_dir / "sf0.001"), f"{scratch}/typed"
+    report = load_jobs.write_typed(spark, folder, out).collect()
+    assert {r.output_format for r in report} <= {"AVRO", "PROTOBUF"} and report
+    place = ("target_id", "run_id", "page_no", "pos")
+    for row in report:
+        recs = R.load_records(tables.pages(spark, folder), tables.endpoints(spark, folder), [row.api_id])
+        want = {tuple(r[c] for c in place): without_nulls(json.loads(r.j)) for r in recs.select(*place, F.to_json("record").alias("j")).collect()}
+        table = spark.read.parquet(f"{out}/{row.api_id}")
+        assert table.schema["record"].dataType.typeName() == "struct"
+        got = {tuple(r[c] for c in place): without_nulls(json.loads(r.j)) for r in table.select(*place, F.to_json("record").alias("j")).collect()}
+        assert got == want and len(want) == row.rows
