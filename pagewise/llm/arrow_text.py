@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,9 @@ SLICE_BYTES = 1 << 18
 #: Bytes of rows that Spark hands to a Python worker at once. A single longer row still forms a batch of its own.
 BATCH_BYTES = 4 << 20
 
+#: Functions that empty the caches of other modules once a task ends.
+AFTER_TASK: list[Callable[[], None]] = []
+
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -38,14 +42,30 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
+def release_memory() -> None:
+    """Give back what a finished task held. Spark keeps the worker process, beside those of other tasks, for later ones."""
+    for clear in AFTER_TASK:
+        clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: StructType | str) -> DataFrame:
     """``df.mapInArrow(fn, schema)`` with batches of bounded size, however long the texts are.
 
     Spark takes the limit from the session, so it also holds for the session's other Arrow functions.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from fn(batches)
+        finally:
+            release_memory()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return df.mapInArrow(fn, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text",

@@ -20,9 +20,11 @@ from functools import lru_cache
 import numpy as np
 import regex
 
+from pagewise.llm.arrow_text import AFTER_TASK
+
 #: Pairs of tokens, and distinct pieces of text, whose arcs and codes a worker keeps. The tables start afresh when they are full.
 ARC_CACHE = 1_000_000
-PIECE_CACHE = 600_000
+PIECE_CACHE = 300_000
 NEVER = 1 << 60
 
 
@@ -155,6 +157,7 @@ class BpeTokenizer:
         self.letters = byte_letters()
         self.labels = {i: t for t, i in (self.ids | self.special).items()}
         self.codes = Codes(self._code)
+        AFTER_TASK.extend([self.codes.clear, self.automaton.arcs.clear])
 
     def _code(self, piece: str) -> bytes:
         """The ids of a piece of normalised text, as bytes."""

@@ -10,11 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from pagewise.llm.arrow_text import AFTER_TASK
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 _powers: dict[int, np.ndarray] = {}
+AFTER_TASK.append(_powers.clear)
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
