@@ -106,6 +106,23 @@ def records_of(pages: DataFrame, endpoints: DataFrame, api_ids: list[str] | None
     return explode_records(readable_pages(pages), endpoints, keep)
 
 
+def copied_records(pages: DataFrame, endpoints: DataFrame, api_ids: list[str] | None = None) -> DataFrame:
+    """Records by the explode rules, but once for every landed copy of a page.
+
+    For jobs that keep little of a record: ``once_per_record`` then removes the copies from their narrow
+    result, and no page body is shuffled.
+    """
+    pages = pages.where(http_ok(F.col("status")))
+    if api_ids:
+        pages = pages.where(F.col("api_id").isin(api_ids))
+    return explode_records(pages.withColumn("doc", J.parse_body(F.col("body"))), endpoints)
+
+
+def once_per_record(result: DataFrame, *more: str) -> DataFrame:
+    """One row per (page_id, pos, ``more``): copies of a page give equal rows."""
+    return result.dropDuplicates(["page_id", "pos", *more])
+
+
 def load_records(pages: DataFrame, endpoints: DataFrame, api_ids: list[str] | None = None,
                  keep: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Records by the load rules (one winning page per page key)."""

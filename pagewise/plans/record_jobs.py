@@ -8,7 +8,9 @@ returns a DataFrame; nothing is collected. Records come from
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +25,22 @@ from pagewise.sources import tables
 AS_OF = "2026-12-01 00:00:00"
 
 
-def _records(spark: SparkSession, folder: str, api_ids: list[str] | None = None,
-             keep: tuple[str, ...] = ()) -> DataFrame:
-    return R.records_of(tables.pages(spark, folder), tables.endpoints(spark, folder), api_ids, keep)
+def _records(spark: SparkSession, folder: str, api_ids: list[str] | None = None) -> DataFrame:
+    """Records of all landed copies; a job removes the copies from its own result."""
+    return R.copied_records(tables.pages(spark, folder), tables.endpoints(spark, folder), api_ids)
+
+
+def _each_record_once(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Remove the rows of page copies from what a job returns, after it has filtered and projected."""
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        return R.once_per_record(job(*args, **kwargs))
+    return run
 
 
 def explode_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of every readable page, cut at the endpoint's data pointer."""
-    recs = _records(spark, folder)
+    recs = R.records_of(tables.pages(spark, folder), tables.endpoints(spark, folder))
     return recs.select("page_id", "target_id", "api_id", "run_id", "page_no",
                        F.col("pos").cast("int").alias("pos"), J.json_text(F.col("record")).alias("record"))
 
@@ -43,7 +53,7 @@ def unparsed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_pointers(spark: SparkSession, folder: str) -> DataFrame:
     """Pointer lookups on every parsed body: data, next-page pointer and OData links."""
-    pages = R.distinct_pages(tables.pages(spark, folder)).withColumn("doc", J.parse_body(F.col("body")))
+    pages = tables.pages(spark, folder).withColumn("doc", J.parse_body(F.col("body")))
     pages = pages.where(F.col("doc").isNotNull())
     df = R.with_endpoint(pages, tables.endpoints(spark, folder), "data_pointer", "next_page_pointer")
     data = R.data_value(F.col("doc"), F.col("data_pointer"))
@@ -55,9 +65,10 @@ def extract_pointers(spark: SparkSession, folder: str) -> DataFrame:
         J.text(nxt).alias("next_page"),
         J.text(J.at_path(F.col("doc"), '$["@odata.nextLink"]')).alias("next_link"),
         J.text(J.at_path(F.col("doc"), '$["@odata.deltaLink"]')).alias("delta_link"),
-    )
+    ).dropDuplicates(["page_id"])
 
 
+@_each_record_once
 def extract_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Dotted paths with array indexes out of every orders record."""
     recs = _records(spark, folder, ["orders"])
@@ -72,6 +83,7 @@ def extract_paths(spark: SparkSession, folder: str) -> DataFrame:
 # filters
 
 
+@_each_record_once
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["orders"])
     status = J.field(F.col("record"), "status")
@@ -82,6 +94,7 @@ def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("op").isNotNull()))
 
 
+@_each_record_once
 def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["tickets", "ticket_comments"])
     body = J.field(F.col("record"), "body")
@@ -100,10 +113,12 @@ def filter_exists(spark: SparkSession, folder: str) -> DataFrame:
         FL.not_exists(F.col("record"), f).alias("not_exists"),
         F.coalesce(FL.is_not_null(J.field(F.col("record"), f)), F.lit(False)).alias("is_not_null"),
     ) for f in fields]))
-    return (recs.select("page_id", F.col("pos").cast("int").alias("pos"), per_field.alias("t"))
-            .select("page_id", "pos", "t.field", "t.exists", "t.not_exists", "t.is_not_null"))
+    found = (recs.select("page_id", F.col("pos").cast("int").alias("pos"), per_field.alias("t"))
+             .select("page_id", "pos", "t.field", "t.exists", "t.not_exists", "t.is_not_null"))
+    return R.once_per_record(found, "field")
 
 
+@_each_record_once
 def filter_in(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["orders"])
     prio = J.field(F.col("record"), "priority")
@@ -113,6 +128,7 @@ def filter_in(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("op").isNotNull()))
 
 
+@_each_record_once
 def filter_range(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["orders"])
     total = J.field(F.col("record"), "total")
@@ -126,6 +142,7 @@ def filter_range(spark: SparkSession, folder: str) -> DataFrame:
                      | F.coalesce(F.col("between"), F.lit(False)) | F.coalesce(F.col("since"), F.lit(False)))
 
 
+@_each_record_once
 def filter_regex(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder)
     email = F.coalesce(J.text(J.field(F.col("record"), "email")),
@@ -135,6 +152,7 @@ def filter_regex(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.coalesce(F.col("email").rlike(f"^(?:{pattern})\\z"), F.lit(False))))
 
 
+@_each_record_once
 def filter_chain(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["orders"])
     r = F.col("record")
@@ -148,6 +166,7 @@ def filter_chain(spark: SparkSession, folder: str) -> DataFrame:
 # derived values
 
 
+@_each_record_once
 def derive_strings(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["users", "employees", "staff"])
     name = J.field(F.col("record"), "name")
@@ -164,6 +183,7 @@ def derive_dates(spark: SparkSession, folder: str) -> DataFrame:
                       compact.alias("yesterday_compact"))
 
 
+@_each_record_once
 def derive_math(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["orders"])
     q = J.number(J.field(F.col("record"), "items[0].quantity"))
@@ -173,6 +193,7 @@ def derive_math(spark: SparkSession, folder: str) -> DataFrame:
                        D.number_text(D.divide(p, q)).alias("unit_share"))
 
 
+@_each_record_once
 def derive_conditional(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["users", "orders"])
     r = F.col("record")
@@ -184,6 +205,7 @@ def derive_conditional(spark: SparkSession, folder: str) -> DataFrame:
         F.when(D.truthy(J.field(r, "notes")), "with_notes").otherwise("no_notes").alias("has_notes"))
 
 
+@_each_record_once
 def stamp_context(spark: SparkSession, folder: str, env: dict | None = None,
                   started_at: str = "2026-12-01 00:00:00", host: str = "loader-01",
                   seed: int | None = None) -> DataFrame:
@@ -202,6 +224,7 @@ def stamp_context(spark: SparkSession, folder: str, env: dict | None = None,
 # transformations
 
 
+@_each_record_once
 def map_fields(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["users"])
     mappings = [T.FieldMapping("id", "user.id"), T.FieldMapping("name", "user.name"),
@@ -211,6 +234,7 @@ def map_fields(spark: SparkSession, folder: str) -> DataFrame:
                        J.json_text(T.map_fields(F.col("record"), mappings)).alias("out"))
 
 
+@_each_record_once
 def cast_fields(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["products", "orders"])
     r = F.col("record")
@@ -240,6 +264,7 @@ def cast_fields(spark: SparkSession, folder: str) -> DataFrame:
                        F.array_sort(F.filter(fails, lambda x: x.isNotNull())).alias("violations"))
 
 
+@_each_record_once
 def validate_fields(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["users"])
     r = F.col("record")
@@ -254,6 +279,7 @@ def validate_fields(spark: SparkSession, folder: str) -> DataFrame:
                        T.sorted_names(flags).alias("violations"))
 
 
+@_each_record_once
 def enrich(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     recs = _records(spark, folder)
     rid = J.text(J.field(F.col("record"), "id"))
@@ -282,6 +308,7 @@ def default_rules() -> T.RuleBook:
     return book
 
 
+@_each_record_once
 def apply_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Each record goes through the rule named by its endpoint: one Filter, one Project."""
     book = default_rules()
@@ -292,6 +319,7 @@ def apply_rule(spark: SparkSession, folder: str) -> DataFrame:
                     J.json_text(book.output(r, name)).alias("out")))
 
 
+@_each_record_once
 def route_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Route every record to its endpoint's registered rule and report which rule ran."""
     book = default_rules()
@@ -303,6 +331,7 @@ def route_rules(spark: SparkSession, folder: str) -> DataFrame:
                     J.json_text(book.output(r, name)).alias("out")))
 
 
+@_each_record_once
 def rename_fields(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     recs = _records(spark, folder, ["accounts"])
     renames = {"accountid": "id", "name": "account_name", "modifiedon": "modified_on"}
@@ -318,6 +347,7 @@ ORDER_PRODUCT_SCHEMA = {"id": "bigint", "name": "string", "price": "double", "to
                         "updated_at": "timestamp"}
 
 
+@_each_record_once
 def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
     recs = R.with_endpoint(_records(spark, folder, ["orders", "products"]),
                            tables.endpoints(spark, folder), "schema_enforce")

@@ -262,3 +262,20 @@ def test_map_fields_and_apply_rule(spark, data_dir, folder):
             "private": {"ssn": value_or(rec, "ssn")}, "notes": value_or(rec, "notes")})
     got = {(r.page_id, r.pos): brute.canon(json.loads(r.out)) for r in record_jobs.map_fields(spark, str(path)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job", [record_jobs.filter_equals, record_jobs.filter_exists, record_jobs.enrich, record_jobs.extract_pointers])
+def test_bodies_are_not_shuffled(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("body" in line or "doc#" in line for line in grouped)
+
+
+def test_narrow_jobs_count_copied_pages_once(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    pages = spark.read.parquet(f"{source}/api_pages.parquet")
+    pages.union(pages).write.parquet(f"{tmp_path}/api_pages.parquet")
+    spark.read.parquet(f"{source}/api_endpoints.parquet").write.parquet(f"{tmp_path}/api_endpoints.parquet")
+    for job in (record_jobs.filter_exists, record_jobs.route_rules, record_jobs.cast_fields, record_jobs.filter_chain):
+        once, twice = (sorted(map(repr, job(spark, str(f)).collect())) for f in (source, tmp_path))
+        assert once and once == twice
