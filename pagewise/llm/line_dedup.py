@@ -1,13 +1,16 @@
-"""Line de-duplication across documents by overlapping windows of three lines.
+"""Line de-duplication across documents by overlapping windows.
 
-A line ends at a line feed, or at the end of a sentence, because web texts often hold whole passages in one line. Every
-three lines in a row make a window. A window that has occurred before, in a document with a smaller id or earlier in the
-same one, is a repeat; the lines under all repeats of a document are merged into spans and cut.
+A line ends at a line feed, or at the end of a sentence, because web texts often hold whole passages in one line. Long lines
+are divided further, before words picked by their hash among their neighbours, so that copies of a passage are divided alike
+wherever it starts. A window is three lines in a row, or a run of such pieces with at least RUN_WORDS words. Any 50 words
+in a row hold a whole window. A window that has occurred before, in a document with a smaller id or earlier in the same
+one, is a repeat; the pieces under all repeats of a document are merged into spans and cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,12 @@ from pagewise.llm.jaccard_join import row_key
 from pagewise.llm.numeric_text import RunHashes, TextBlock
 
 WINDOW_LINES = 3
-#: Windows of fewer words repeat by chance or as mere furniture, and stay.
+#: Windows of whole lines with fewer words repeat by chance or as mere furniture, and stay.
 MIN_WORDS = 10
+#: Shorter runs of words that are not whole lines are common phrases.
+RUN_WORDS = 20
+#: So many words in a row hold at least one start of a piece. A passage of 6 * PICK_WORDS + 2 words holds a whole window.
+PICK_WORDS = 8
 LAST_ID = (1 << 63) - 1
 
 
@@ -34,24 +41,81 @@ def line_ranges(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return starts[full], ends[full]
 
 
-def windows(texts: list[bytes], size: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first line and hash of each window. A text of fewer lines is one window as a whole."""
+def word_ranges(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Byte ranges of the words; in scripts without spaces (Chinese, Japanese, Thai, Lao) each character is one."""
+    b = block.bytes
+    inside = ~((b == 32) | ((b >= 9) & (b <= 13)))
+    alone = (b >= 0xE3) & (b <= 0xE9)
+    alone[:-1] |= (b[:-1] == 0xE0) & (b[1:] >= 0xB8) & (b[1:] <= 0xBB)
+    before = np.concatenate([[False], inside[:-1]])
+    return np.flatnonzero(inside & (alone | ~before)), np.flatnonzero(before & (alone | ~inside))
+
+
+def sliding(best: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The least or largest of each PICK_WORDS values in a row."""
+    width = 1
+    while width < PICK_WORDS:
+        step = min(width, PICK_WORDS - width)
+        values, width = best(values[:-step], values[step:]), width + step
+    return values
+
+
+@dataclass
+class Pieces:
+    """Lines and their pieces: byte ranges, text and line number of each piece, first word of each piece."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    text: np.ndarray
+    line: np.ndarray
+    word: np.ndarray
+    n_words: int
+
+
+def divide(block: TextBlock) -> Pieces:
+    """Each PICK_WORDS words in a row that do not start a line have a piece start before the one with the least hash."""
+    line_starts, line_ends = line_ranges(block)
+    starts, ends = word_ranges(block)
+    hashes = block.runs.of(starts, ends)
+    first = np.searchsorted(starts, line_starts)
+    hashes[first[first < len(starts)]] = 0
+    edge = np.zeros(PICK_WORDS - 1, np.uint64)
+    least = sliding(np.minimum, np.concatenate([edge, hashes, edge]))
+    picked = np.flatnonzero((sliding(np.maximum, least) == hashes) & (hashes > 0))
+    begin = np.sort(np.concatenate([line_starts, starts[picked]]))
+    return Pieces(begin, np.sort(np.concatenate([line_ends, ends[picked - 1]])), block.text_of(begin),
+                  np.searchsorted(line_starts, begin, side="right") - 1, np.searchsorted(starts, begin), len(starts))
+
+
+def windows(texts: list[bytes], size: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first piece, number of pieces and hash of each window. A text of fewer lines is one window as a whole."""
     block = TextBlock(texts)
-    starts, ends = line_ranges(block)
-    owner = block.text_of(starts)
-    counts = np.bincount(owner, minlength=len(texts))
-    before = np.cumsum(counts) - counts
-    runs = RunHashes(block.runs.of(starts, ends))
-    first = np.flatnonzero(np.arange(len(owner)) + np.minimum(size, counts[owner]) <= (before + counts)[owner])
-    last = first + np.minimum(size, counts[owner[first]])
-    words = block.words().starts
-    enough = np.searchsorted(words, ends[last - 1]) - np.searchsorted(words, starts[first]) >= min_words
-    first, last = first[enough], last[enough]
-    return owner[first], first - before[owner[first]], runs.of(first, last)
+    p = divide(block)
+    counts = np.bincount(p.text, minlength=len(texts))
+    after = np.cumsum(counts)
+    word = np.append(p.word, p.n_words)
+    # runs of pieces, each as short as RUN_WORDS allows
+    first = np.arange(len(p.text))
+    last = np.searchsorted(word, p.word + RUN_WORDS)
+    whole = last <= after[p.text]
+    first, last = first[whole], last[whole]
+    # runs of whole lines, unless the shorter runs in them already reach from end to end
+    head = np.flatnonzero(np.diff(p.line, prepend=-1))
+    owner = p.text[head]
+    lines = np.bincount(owner, minlength=len(texts))
+    until = np.arange(len(head)) + np.minimum(size, lines[owner])
+    inside = until <= np.cumsum(lines)[owner]
+    head, owner, until = head[inside], owner[inside], np.append(head, len(p.text))[until[inside]]
+    latest = np.full(len(p.text) + 1, -1)
+    latest[last] = first
+    new = (latest[until] < head) & (word[until] - word[head] >= min_words)
+    first, last = np.concatenate([first, head[new]]), np.concatenate([last, until[new]])
+    owner = p.text[first]
+    return owner, first - (after - counts)[owner], last - first, RunHashes(block.runs.of(p.starts, p.ends)).of(first, last)
 
 
 def repeated_spans(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = MIN_WORDS) -> DataFrame:
-    """row_key and spans (start, end: line numbers, end exclusive) of the lines to cut from each document.
+    """row_key and spans (start, end: piece numbers, end exclusive) of the pieces to cut from each document.
 
     Repeats within one Arrow batch are settled there, so of a widespread window each batch passes on one row only.
     """
@@ -59,43 +123,43 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = M
         for batch in batches:
             found = []
             for part in slices(batch, "text"):
-                owner, line, hashes = windows(utf8(part.column("text")), size, min_words)
+                owner, at, length, hashes = windows(utf8(part.column("text")), size, min_words)
                 found.append((hashes.view(np.int64), part.column("doc").to_numpy()[owner],
-                              part.column("row_key").to_numpy()[owner], line))
+                              part.column("row_key").to_numpy()[owner], at, at + length))
             if not found:
                 continue
-            hashes, doc, row, line = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((line, row, doc, hashes))
-            hashes, doc, row, line = hashes[order], doc[order], row[order], line[order]
+            hashes, doc, row, at, end = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((at, row, doc, hashes))
+            hashes, doc, row, at, end = hashes[order], doc[order], row[order], at[order], end[order]
             new = np.ones(len(order), bool)
             new[1:] = hashes[1:] != hashes[:-1]
             head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else order
             same = row == row[head]
-            start = np.where(same, np.maximum(line, line[head] + size), line)
-            later = ~new & ~(same & (line == line[head]))
+            start = np.where(same, np.maximum(at, end[head]), at)
+            later = ~new & ~(same & (at == at[head]))
             keep = new | later
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(later, row, hashes)[keep]), pa.array(doc[keep]), pa.array(row[keep]),
-                 pa.array(line[keep]), pa.array(start[keep], mask=new[keep])], ["window", "doc", "row_key", "line", "start"])
+                [pa.array(np.where(later, row, hashes)[keep]), pa.array(doc[keep]), pa.array(row[keep]), pa.array(at[keep]),
+                 pa.array(end[keep]), pa.array(start[keep], mask=new[keep])], ["window", "doc", "row_key", "at", "end", "start"])
 
     slim = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).cast("bigint").alias("doc"), row_key().alias("row_key"), "text")
-    rows = map_batches(slim, fold, "window bigint, doc bigint, row_key bigint, line bigint, start bigint")
-    order = "over (partition by start is null, window order by doc, row_key, line)"
-    first = rows.withColumn("head", F.expr(f"first(struct(row_key, line)) {order}"))
+    rows = map_batches(slim, fold, "window bigint, doc bigint, row_key bigint, at bigint, end bigint, start bigint")
+    order = "over (partition by start is null, window order by doc, row_key, at)"
+    first = rows.withColumn("head", F.expr(f"first(struct(row_key, at, end)) {order}"))
     same = F.col("row_key") == F.col("head.row_key")
     start = F.when(F.col("start").isNotNull(), F.col("start")).when(
-        same, F.greatest("line", F.col("head.line") + size)).otherwise(F.col("line"))
-    repeat = F.col("start").isNotNull() | ~same | (F.col("line") != F.col("head.line"))
-    cuts = first.where(repeat).select("row_key", start.alias("start"), (F.col("line") + size).alias("end")).where("start < end")
+        same, F.greatest("at", "head.end")).otherwise(F.col("at"))
+    repeat = F.col("start").isNotNull() | ~same | (F.col("at") != F.col("head.at"))
+    cuts = first.where(repeat).select("row_key", start.alias("start"), "end").where("start < end")
     return cuts.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def cut_lines(texts: list[bytes], spans: list[list[dict] | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The texts without the lines under their spans, and how many lines each had and lost."""
-    block = TextBlock(texts)
-    starts, ends = line_ranges(block)
-    counts = np.bincount(block.text_of(starts), minlength=len(texts))
+    """The texts without the pieces under their spans, how many lines each had, and how many of these were cut or shortened."""
+    p = divide(block := TextBlock(texts))
+    counts = np.bincount(p.text, minlength=len(texts))
     before = np.cumsum(counts) - counts
+    lines = np.bincount(p.text[np.flatnonzero(np.diff(p.line, prepend=-1))], minlength=len(texts))
     out, lost = list(texts), np.zeros(len(texts), np.int64)
     for i, own in enumerate(spans):
         if not own:
@@ -103,12 +167,13 @@ def cut_lines(texts: list[bytes], spans: list[list[dict] | None]) -> tuple[list[
         gone = np.zeros(counts[i], bool)
         for span in own:
             gone[span["start"]:span["end"]] = True
-        lost[i] = gone.sum()
-        # each kept line takes along what stands before the next one
-        begin = np.append(starts[before[i]:before[i] + counts[i]] - block.bounds[i], len(texts[i]))
+        here = slice(before[i], before[i] + counts[i])
+        lost[i] = len(np.unique(p.line[here][gone]))
+        # each kept piece takes along what stands before the next one
+        begin = np.append(p.starts[here] - block.bounds[i], len(texts[i]))
         out[i] = b"" if gone.all() else texts[i][:begin[0]] + b"".join(
             texts[i][begin[k]:begin[k + 1]] for k in np.flatnonzero(~gone))
-    return out, counts, lost
+    return out, lines, lost
 
 
 def _with_spans(docs: DataFrame, size: int, min_words: int) -> DataFrame:
@@ -117,7 +182,7 @@ def _with_spans(docs: DataFrame, size: int, min_words: int) -> DataFrame:
 
 
 def report_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id, n_lines, n_removed and text (without repeated lines) of each document.
+    """doc_id, n_lines, n_removed (lines cut or shortened) and text (without repeated passages) of each document.
 
     Null texts stay null, with no lines. Rows repeated in id and text count as one document, so they do not repeat each
     other. A null id counts as the largest. Other columns of ``docs`` are not read.
@@ -137,7 +202,7 @@ def report_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words:
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeated lines cut from the texts; a document of which nothing is left goes.
+    """``docs`` with repeated lines and passages cut from the texts; a document of which nothing is left goes.
 
     All columns stay, and ``n_chars``, if there is one, follows a changed text. Null and empty texts stay as they are.
     """
