@@ -21,7 +21,7 @@ from pagewise.llm.jaccard_join import row_key
 from pagewise.llm.numeric_text import RunHashes, TextBlock
 
 WINDOW_LINES = 3
-#: Windows of whole lines with fewer words repeat by chance or as mere furniture, and stay.
+#: A text of fewer lines than a window repeats by chance if it has fewer words, and stays.
 MIN_WORDS = 10
 #: Shorter runs of words that are not whole lines are common phrases.
 RUN_WORDS = 20
@@ -108,7 +108,7 @@ def windows(texts: list[bytes], size: int, min_words: int) -> tuple[np.ndarray,
     head, owner, until = head[inside], owner[inside], np.append(head, len(p.text))[until[inside]]
     latest = np.full(len(p.text) + 1, -1)
     latest[last] = first
-    new = (latest[until] < head) & (word[until] - word[head] >= min_words)
+    new = (latest[until] < head) & ((lines[owner] >= size) | (word[until] - word[head] >= min_words))
     first, last = np.concatenate([first, head[new]]), np.concatenate([last, until[new]])
     owner = p.text[first]
     return owner, first - (after - counts)[owner], last - first, RunHashes(block.runs.of(p.starts, p.ends)).of(first, last)
