@@ -129,19 +129,17 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_s
     """``docs`` without benchmark passages, with the columns of ``docs``.
 
     Matches of at least ``window`` words are cut from the text; a document with more than ``max_share`` of its words
-    in such matches is dropped. Documents without a match, null and empty texts included, stay as they are.
+    in such matches, whichever items they belong to, is dropped. Documents without a match, null and empty texts included, stay as they are.
     """
-    for block in item_blocks(benchmark, block_words):
-        matcher = ItemMatcher(block, window)
-
-        def clean(texts: list[str | None], matcher: ItemMatcher = matcher) -> list[str | None]:
-            out = []
-            for text in texts:
-                words = plain_words((text or "").encode())
-                spans = merged(matcher.match(words)[0])
-                hit = sum(b - a for a, b in spans)
-                out.append(text if not hit else None if hit > max_share * len(words) else cut_words(text, spans))
-            return out
-
-        docs = replace_texts(docs, clean)
-    return docs
+    matchers = [ItemMatcher(block, window) for block in item_blocks(benchmark, block_words)]
+
+    def clean(texts: list[str | None]) -> list[str | None]:
+        out = []
+        for text in texts:
+            words = plain_words((text or "").encode())
+            spans = merged([span for matcher in matchers for span in matcher.match(words)[0]])
+            hit = sum(b - a for a, b in spans)
+            out.append(text if not hit else None if hit > max_share * len(words) else cut_words(text, spans))
+        return out
+
+    return replace_texts(docs, clean) if matchers else docs

@@ -156,6 +156,17 @@ def test_decontaminate_cuts_passages(spark):
     assert set(found) == {0, 2, 3, 4} and found[2].text == "clean text" and found[3].text is None
 
 
+def test_decontaminate_judges_all_items_at_once(spark):
+    word = lambda kind, n: [f"{kind}{i}" for i in range(n)]
+    first, second, joint = word("a", 30), word("b", 30), word("c", 24)
+    items = [(1, " ".join(first)), (2, " ".join(second)), (3, " ".join(joint[:15])), (4, " ".join(word("d", 16))), (5, " ".join(joint[9:]))]
+    texts = [" ".join(first + word("x", 20) + second + word("y", 20)), " ".join(word("x", 30) + joint + word("y", 30)), "clean text"]
+    bench = spark.createDataFrame(items, "item_id bigint, text string").coalesce(1)
+    for block_words in (100_000, 30):
+        found = by_id(decontamination.decontaminate(made_documents(spark, texts), bench, block_words=block_words))
+        assert set(found) == {1, 2} and found[1].text.split() == word("x", 30) + word("y", 30)
+
+
 def test_no_rows(spark):
     empty = made_documents(spark, ["x"]).where("doc_id < 0")
     bench = spark.createDataFrame([], "item_id bigint, text string")
