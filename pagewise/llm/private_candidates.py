@@ -20,13 +20,17 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
-#: High-recall proposals for the learned kinds. They may overlap.
-PROPOSALS = {
-    "secret": re.compile(r"[A-Za-z0-9_+/=-]{12,}|(?<=[=:])[^\s\"']{8,}"),
-    "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b"),
-    "national_id": re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
-}
-SECRET_NAMES = re.compile(r"(?i)(?:passw(?:or)?d|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key)\W*$")
+#: High-recall proposals for the learned kinds, each with a digit. They may overlap.
+PROPOSALS = (
+    ("secret", re.compile(r"[A-Za-z0-9_+/-]{12,}={0,2}")),
+    ("secret", re.compile(r"(?<=[=:])[^\s\"']{7,}[^\s\"',;.)}\]]")),
+    ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b")),
+    ("national_id", re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")),
+)
+NAMES = r"(?i:passw(?:or)?d|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key)"
+SECRET_NAMES = re.compile(NAMES + r"\W*$")
+#: The value after a secret's name; it needs no digit.
+NAMED_VALUE = re.compile(NAMES + r"[\"']?\s*[=:][=>]?\s*[\"']?([^\s\"']{7,}[^\s\"',;.)}\]])")
 ID_NAMES = re.compile(r"(?i)(?:ssn|social security|national id|tax id|iban|account|bank)\W*(?:number|no|is)?\W*$")
 
 
@@ -56,9 +60,11 @@ def fixed_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
-    """Everything that may be a secret, bank account or national id; each holds a digit."""
+    """Everything that may be a secret, bank account or national id."""
+    if "=" in text or ":" in text:
+        yield from (("secret", *m.span(1)) for m in NAMED_VALUE.finditer(text))
     if DIGIT.search(text):
-        for kind, pattern in PROPOSALS.items():
+        for kind, pattern in PROPOSALS:
             yield from ((kind, *m.span()) for m in pattern.finditer(text) if DIGIT.search(m[0]))
 
 
@@ -94,6 +100,10 @@ def made_up_examples(count: int, seed: int) -> Iterator[tuple[str, str, int, int
     word = lambda: pick(string.ascii_lowercase, rng.randint(2, 9))
     alnum, upper = string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
 
+    def named() -> str:
+        name = rng.choice(["password", "passwd", "pwd", "secret", "token", "api_key"])
+        return name + rng.choice(["=", ": ", " = ", ":"]) + rng.choice(["", "", "\"", "'"])
+
     def account(valid: bool) -> str:
         body = pick(string.digits, 18)
         check = 98 - int("".join(str(int(c, 36)) for c in body + "DE00")) % 97
@@ -105,6 +115,8 @@ def made_up_examples(count: int, seed: int) -> Iterator[tuple[str, str, int, int
         lambda: ("secret", rng.choice(["token = \"", "api_key: ", "secret='"]), pick("0123456789abcdef", 40)),
         lambda: ("secret", rng.choice(["password=", "pwd: ", "password: \""]), pick(alnum, rng.randint(10, 20))),
         lambda: ("secret", "password=", pick("0123456789abcdef", rng.randint(12, 24))),
+        lambda: ("secret", named(), pick(rng.choice([alnum, string.ascii_letters, string.ascii_lowercase]), rng.randint(8, 16))),
+        lambda: ("secret", named(), pick(string.ascii_lowercase, rng.randint(5, 9)) + pick(string.digits, rng.randint(3, 4))),
         lambda: ("secret", "", pick(alnum + "+/", rng.randint(36, 64))),
         lambda: ("iban", "", account(True)),
         lambda: ("national_id", rng.choice(["SSN ", "social security number ", ""]),
@@ -119,6 +131,8 @@ def made_up_examples(count: int, seed: int) -> Iterator[tuple[str, str, int, int
         lambda: ("secret", "", pick(string.ascii_lowercase, rng.randint(12, 30)) + pick(string.digits, 1)),
         lambda: ("secret", "", f"/{word()}/{word()}/{word()}{rng.randint(1, 99)}"),
         lambda: ("secret", "", f"{word().title()}-{word()}-{pick(string.digits, 3)}"),
+        lambda: ("secret", named(), rng.choice(["*" * rng.randint(8, 12), f"<{word()}-{word()}-{word()}>", f"${{{word()}_{word()}_{word()}}}",
+                                                f"get_{word()}_{word()}()"])),
         lambda: ("iban", "", account(False)),
     ]
     for i in range(count):

@@ -108,6 +108,14 @@ def test_private_spans(spark):
     assert "[email] or call [phone]" in clean[0].text and clean[1].text is None
 
 
+@pytest.mark.parametrize("before, value, after", [
+    ("password: ", "hunter22", ""), ("the pwd = \"", "abc12345", "\" is old"), ("password=", "Value1234", " and more"),
+    ("{'secret': '", "kQzRtWvbXp", "'}"), ("Password: ", "qmzkvhwtrb", ", then go on"), ("api_key = ", "Zk4hT9qLw2xV7bNc", "")])
+def test_values_after_the_name_of_a_secret(before, value, after):
+    found = private_data.train_finder().find(before + value + after)
+    assert [(kind, a, b) for kind, a, b, _ in found] == [("secret", len(before), len(before + value))]
+
+
 def test_private_model_on_unseen_examples():
     finder, right, total = private_data.train_finder(), 0, 0
     for text, _, start, end, label in made_up_examples(2000, seed=99):
