@@ -356,11 +356,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, group_sh
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id.
+    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id, null being the largest.
 
     All columns stay. Documents without words are kept; rows repeated in id and text count as one document.
     """
-    groups = near_duplicates(docs, width, percent)
-    gone = groups.where("n_shingles > 0 and not (doc_id <=> component_id)").select(F.col("row_key").alias("_row_key"))
-    return (docs.withColumn("_row_key", row_key()).join(gone.distinct(), "_row_key", "left_anti")
+    sets = stored(summarise(docs, width), "shingles")
+    groups = connected_components(find_links(docs, sets, width, percent, GROUP_SHINGLES))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("least")
+    firsts = sets.where("node is not null").groupBy("node").agg(least).join(groups, "node", "left")
+    firsts = firsts.groupBy(F.coalesce("component", "node")).agg(F.min("least").alias("least")).select("least.row_key")
+    kept = firsts.union(sets.where("node is null").select("row_key")).withColumnRenamed("row_key", "_row_key")
+    return (docs.withColumn("_row_key", row_key()).join(kept, "_row_key", "left_semi")
             .dropDuplicates(["_row_key"]).drop("_row_key"))

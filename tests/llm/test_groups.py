@@ -75,6 +75,15 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == made_documents(spark, texts).columns
 
 
+def test_one_document_stays_if_ids_are_shared_or_missing(spark):
+    words = [f"w{i}" for i in range(200)]
+    near = [" ".join(words[:k] + ["new"] + words[k:]) for k in (50, 100, 150)]
+    other = [x.replace("w", "v") for x in near]
+    rows = [(7, x) for x in near] + [(None, x) for x in other] + [(7, "stands alone"), (None, "this one too")]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text[:2] for r in kept) == ["st", "th", "v0", "w0"]
+
+
 def lines_of(text: str | None) -> list[str]:
     return [x for x in re.split(r"\n|(?<=[.!?]) ", text or "") if x]
 
