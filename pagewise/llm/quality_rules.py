@@ -15,8 +15,9 @@ from pagewise.llm.numeric_text import RunHashes, TextBlock, grams, repeated
 #: Largest allowed share of a text's word characters inside runs of so many words that occurred before (published web-text
 #: rules).
 MAX_REPEATED = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
-#: Largest allowed share of lines that repeat an earlier one, and of symbols per word.
+#: Largest allowed share of lines that repeat an earlier one, of word characters in such lines, and of symbols per word.
 MAX_REPEATED_LINES = 0.30
+MAX_REPEATED_LINE_CHARS = 0.20
 MAX_SYMBOLS = 0.10
 SYMBOLS = b"#*$%&|<>"
 SHORT_RUN = 3
@@ -46,6 +47,8 @@ def measure(texts: list[bytes], max_repeated: dict[int, float]) -> dict[str, np.
     _, later = repeated(block.runs.of(starts[full], ends[full]), line_text)
     out["n_lines"] = np.bincount(line_text, minlength=count)
     out["n_dup_lines"] = np.bincount(line_text[later], minlength=count)
+    inside = later[np.searchsorted(starts[full], words.starts, side="right") - 1]
+    out["dup_line_chars"] = np.bincount(words.text[inside], size[inside], minlength=count)
 
     runs = RunHashes(words.hashes)
     first, hashes = grams(words, SHORT_RUN, runs)
@@ -61,7 +64,8 @@ def measure(texts: list[bytes], max_repeated: dict[int, float]) -> dict[str, np.
 
 
 def score_repetition(docs: DataFrame, max_repeated: dict[int, float] | None = None, min_words: int = 50,
-                     max_repeated_lines: float = MAX_REPEATED_LINES, max_symbols: float = MAX_SYMBOLS) -> DataFrame:
+                     max_repeated_lines: float = MAX_REPEATED_LINES, max_symbols: float = MAX_SYMBOLS,
+                     max_repeated_line_chars: float = MAX_REPEATED_LINE_CHARS) -> DataFrame:
     """Repetition figures and verdict of each document.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, n_lines,
@@ -79,6 +83,7 @@ def score_repetition(docs: DataFrame, max_repeated: dict[int, float] | None = No
         base_failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
         kept = (~base_failed & (m["repeated_shares"] <= np.array(list(limits.values()))).all(axis=1)
                 & (m["n_dup_lines"] <= max_repeated_lines * m["n_lines"])
+                & (m["dup_line_chars"] <= max_repeated_line_chars * m["word_chars"])
                 & (m["n_symbols"] <= max_symbols * m["n_words"]))
         longs = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
         return ({k: pa.array(m[k], pa.int64()) for k in longs}

@@ -93,6 +93,15 @@ def test_repeated_passages_fail(spark):
     assert found[0].kept and not found[1].kept and not found[1].base_failed
 
 
+def test_few_long_repeated_lines_fail(spark):
+    short = [f"a{i} b{i} c{i}" for i in range(40)]
+    long = " ".join(x * 15 for x in "defg")
+    texts = ["\n".join(x if i % 4 else f"{x}\n{line}" for i, x in enumerate(short)) for line in (long, "d e f g")]
+    found = by_id(quality_rules.score_repetition(made_documents(spark, texts)))
+    assert found[0].n_dup_lines == found[1].n_dup_lines == 9
+    assert not found[0].kept and not found[0].base_failed and found[1].kept
+
+
 # all addresses, numbers and keys below are made up for the tests
 PRIVATE = ("Mail a.b@mail.example.com or call +1 (212) 555-0100, host 10.0.0.256 or 10.1.2.3, "
            "card 4111 1111 1111 1111, not 4111 1111 1111 1112; token = \"9f86d081884c7d659a2feaa0c55ad015a3bf4f1b\"")
