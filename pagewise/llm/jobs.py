@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: documents, labels, benchmark and pages. Each returns one row per document or page."""
+"""Corpus jobs over a folder of tables: documents, labels, benchmark, pages and embeddings."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pagewise.llm import (bpe_encoding, decontamination, jaccard_join, license_scan, line_dedup, private_data, quality_model,
-                          quality_rules, sharding, web_archives)
+                          quality_rules, sharding, token_alignment, vector_search, web_archives, whitening)
 from pagewise.llm.components import stored
 from pagewise.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +111,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "archives")
     packages = stored(web_archives.write_archives(table(spark, folder, "pages"), out, min_payload=0), "packages")
     return web_archives.read_archives(packages, out).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every vector whose id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how common the links between their tokens are.
+
+    ``tokenizer_dir`` holds both files; by default the environment variable TOKENIZER_DIR names it.
+    """
+    files = [str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name) for name in ALIGNED_FILES]
+    return token_alignment.align_documents(table(spark, folder, "documents"), *files)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's values on the 32 components that explain most, uncorrelated and with unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"), components=32)
