@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, functions as F
 from pagewise.session import scratch_path
 
 
+#: Spark's setting that removes the shuffle files of a finished write. What is stored is read from its files from then on.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the session's shared folder and read it back, so that lost executors cost no rework."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

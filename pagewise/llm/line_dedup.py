@@ -4,7 +4,10 @@ A line ends at a line feed, or at the end of a sentence, because web texts often
 are divided further, before words picked by their hash among their neighbours, so that copies of a passage are divided alike
 wherever it starts. A window is three lines in a row, or a run of such pieces with at least RUN_WORDS words. Any 50 words
 in a row hold a whole window. A window that has occurred before, in a document with a smaller id or earlier in the same
-one, is a repeat; the pieces under all repeats of a document are merged into spans and cut.
+one, is a repeat; the pieces under all repeats of a document are cut.
+
+Only the hashes of windows and the keys of documents are shuffled to find repeats. Where they stand is worked out again
+from the text when it is cut.
 """
 
 from __future__ import annotations
@@ -14,20 +17,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from pagewise.llm.arrow_text import map_batches, slices, utf8
+from pagewise.llm.components import stored
 from pagewise.llm.jaccard_join import row_key
 from pagewise.llm.numeric_text import RunHashes, TextBlock
 
 WINDOW_LINES = 3
-#: A text of fewer lines than a window repeats by chance if it has fewer words, and stays.
-MIN_WORDS = 10
 #: Shorter runs of words that are not whole lines are common phrases.
 RUN_WORDS = 20
 #: So many words in a row hold at least one start of a piece. A passage of 6 * PICK_WORDS + 2 words holds a whole window.
 PICK_WORDS = 8
 LAST_ID = (1 << 63) - 1
+FOLDED = ["window", "doc", "row_key", "settled"]
+#: Sets the hashes of different texts apart.
+SPREAD = np.int64(0x1E3779B97F4A7C15)
 
 
 def line_ranges(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -87,11 +93,9 @@ def divide(block: TextBlock) -> Pieces:
                   np.searchsorted(line_starts, begin, side="right") - 1, np.searchsorted(starts, begin), len(starts))
 
 
-def windows(texts: list[bytes], size: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first piece, number of pieces and hash of each window. A text of fewer lines is one window as a whole."""
-    block = TextBlock(texts)
-    p = divide(block)
-    counts = np.bincount(p.text, minlength=len(texts))
+def windows(block: TextBlock, p: Pieces, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first piece, piece after the last one, and hash of each window. A text of fewer lines is one window as a whole."""
+    counts = np.bincount(p.text, minlength=len(block.bounds) - 1)
     after = np.cumsum(counts)
     word = np.append(p.word, p.n_words)
     # runs of pieces, each as short as RUN_WORDS allows
@@ -102,86 +106,109 @@ def windows(texts: list[bytes], size: int, min_words: int) -> tuple[np.ndarray,
     # runs of whole lines, unless the shorter runs in them already reach from end to end
     head = np.flatnonzero(np.diff(p.line, prepend=-1))
     owner = p.text[head]
-    lines = np.bincount(owner, minlength=len(texts))
+    lines = np.bincount(owner, minlength=len(counts))
     until = np.arange(len(head)) + np.minimum(size, lines[owner])
     inside = until <= np.cumsum(lines)[owner]
-    head, owner, until = head[inside], owner[inside], np.append(head, len(p.text))[until[inside]]
+    head, until = head[inside], np.append(head, len(p.text))[until[inside]]
     latest = np.full(len(p.text) + 1, -1)
     latest[last] = first
-    new = (latest[until] < head) & ((lines[owner] >= size) | (word[until] - word[head] >= min_words))
+    new = latest[until] < head
     first, last = np.concatenate([first, head[new]]), np.concatenate([last, until[new]])
-    owner = p.text[first]
-    return owner, first - (after - counts)[owner], last - first, RunHashes(block.runs.of(p.starts, p.ends)).of(first, last)
+    return p.text[first], first, last, RunHashes(block.runs.of(p.starts, p.ends)).of(first, last)
 
 
-def repeated_spans(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = MIN_WORDS) -> DataFrame:
-    """row_key and spans (start, end: piece numbers, end exclusive) of the pieces to cut from each document.
+def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
+    """row_key and hashes: the windows of each document that a document with a smaller id has too. A row may have several rows.
 
     Repeats within one Arrow batch are settled there, so of a widespread window each batch passes on one row only.
     """
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
+            docs_of, rows_of = batch.column("doc").to_numpy(), batch.column("row_key").to_numpy()
+            at = 0
             for part in slices(batch, "text"):
-                owner, at, length, hashes = windows(utf8(part.column("text")), size, min_words)
-                found.append((hashes.view(np.int64), part.column("doc").to_numpy()[owner],
-                              part.column("row_key").to_numpy()[owner], at, at + length))
+                block = TextBlock(utf8(part.column("text")))
+                owner, _, _, hashes = windows(block, divide(block), size)
+                found.append((hashes.view(np.int64), owner + at))
+                at += part.num_rows
             if not found:
                 continue
-            hashes, doc, row, at, end = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((at, row, doc, hashes))
-            hashes, doc, row, at, end = hashes[order], doc[order], row[order], at[order], end[order]
-            new = np.ones(len(order), bool)
+            hashes, owner = (np.concatenate(x) for x in zip(*found))
+            # documents by their place in the order of all; rows repeated in id and text share one
+            order = np.lexsort((rows_of, docs_of))
+            new = np.diff(docs_of[order], prepend=docs_of[order[0]]).astype(bool) | np.diff(rows_of[order], prepend=rows_of[order[0]]).astype(bool)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.cumsum(new)
+            order = order[np.searchsorted(np.cumsum(new), np.arange(new.sum() + 1))]
+            by_hash = np.lexsort((place[owner], hashes))
+            hashes, rank = hashes[by_hash], place[owner][by_hash]
+            new = np.ones(len(hashes), bool)
             new[1:] = hashes[1:] != hashes[:-1]
-            head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else order
-            same = row == row[head]
-            start = np.where(same, np.maximum(at, end[head]), at)
-            later = ~new & ~(same & (at == at[head]))
-            keep = new | later
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(later, row, hashes)[keep]), pa.array(doc[keep]), pa.array(row[keep]), pa.array(at[keep]),
-                 pa.array(end[keep]), pa.array(start[keep], mask=new[keep])], ["window", "doc", "row_key", "at", "end", "start"])
+            head = rank[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(hashes) else rank
+            # rows of one document one after another, which compress well
+            heads = np.flatnonzero(new)[np.argsort(rank[new], kind="stable")]
+            doc = order[rank[heads]]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[heads]), pa.array(docs_of[doc]), pa.array(rows_of[doc]),
+                                              pa.nulls(len(heads), pa.list_(pa.int64()))], FOLDED)
+            later = np.flatnonzero(rank != head)
+            later = later[np.argsort(rank[later], kind="stable")]
+            if len(later):
+                docs_with, starts = np.unique(rank[later], return_index=True)
+                keys = pa.array(rows_of[order[docs_with]])
+                yield pa.RecordBatch.from_arrays([keys, pa.array(docs_of[order[docs_with]]), keys, pa.ListArray.from_arrays(
+                    pa.array(np.append(starts, len(later)), pa.int32()), pa.array(hashes[later]))], FOLDED)
 
     slim = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).cast("bigint").alias("doc"), row_key().alias("row_key"), "text")
-    rows = map_batches(slim, fold, "window bigint, doc bigint, row_key bigint, at bigint, end bigint, start bigint")
-    order = "over (partition by start is null, window order by doc, row_key, at)"
-    first = rows.withColumn("head", F.expr(f"first(struct(row_key, at, end)) {order}"))
-    same = F.col("row_key") == F.col("head.row_key")
-    start = F.when(F.col("start").isNotNull(), F.col("start")).when(
-        same, F.greatest("at", "head.end")).otherwise(F.col("at"))
-    repeat = F.col("start").isNotNull() | ~same | (F.col("at") != F.col("head.at"))
-    cuts = first.where(repeat).select("row_key", start.alias("start"), "end").where("start < end")
-    return cuts.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-
-
-def cut_lines(texts: list[bytes], spans: list[list[dict] | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The texts without the pieces under their spans, how many lines each had, and how many of these were cut or shortened."""
+    rows = map_batches(slim, fold, "window bigint, doc bigint, row_key bigint, settled array<bigint>")
+    head = F.expr("first(row_key) over (partition by settled is null, window order by doc, row_key)")
+    later = rows.withColumn("head", head).where("settled is not null or row_key <> head")
+    return later.select("row_key", F.coalesce("settled", F.array("window")).alias("hashes"))
+
+
+def cut_lines(texts: list[bytes], repeated: pa.Array, size: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The texts without their repeated windows, how many lines each had, and how many of these were cut or shortened.
+
+    ``repeated`` lists the hashes of each text's windows that an earlier document has. Of the others the first occurrence stays.
+    """
     p = divide(block := TextBlock(texts))
     counts = np.bincount(p.text, minlength=len(texts))
     before = np.cumsum(counts) - counts
     lines = np.bincount(p.text[np.flatnonzero(np.diff(p.line, prepend=-1))], minlength=len(texts))
-    out, lost = list(texts), np.zeros(len(texts), np.int64)
-    for i, own in enumerate(spans):
-        if not own:
-            continue
-        gone = np.zeros(counts[i], bool)
-        for span in own:
-            gone[span["start"]:span["end"]] = True
+    owner, first, last, hashes = windows(block, p, size)
+    own = lambda text, values: values.view(np.int64) + (text + 1) * SPREAD
+    keys = own(owner, hashes)
+    sizes = pc.list_value_length(repeated).fill_null(0).to_numpy(zero_copy_only=False)
+    known = np.isin(keys, own(np.repeat(np.arange(len(texts)), sizes), repeated.flatten().to_numpy(zero_copy_only=False)))
+    order = np.lexsort((first, keys))
+    new = np.ones(len(order), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    head = np.empty(len(order), np.int64)
+    head[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
+    start = np.where(known, first, np.maximum(first, last[head]))
+    cut = (known | (head != np.arange(len(head)))) & (start < last)
+    change = np.zeros(len(p.text) + 1, np.int64)
+    np.add.at(change, start[cut], 1)
+    np.add.at(change, last[cut], -1)
+    gone = np.cumsum(change)[:-1] > 0
+    out, lost = list(texts), np.bincount(p.text[np.flatnonzero(gone)[np.diff(p.line[gone], prepend=-1) > 0]], minlength=len(texts))
+    for i in np.flatnonzero(lost):
         here = slice(before[i], before[i] + counts[i])
-        lost[i] = len(np.unique(p.line[here][gone]))
         # each kept piece takes along what stands before the next one
         begin = np.append(p.starts[here] - block.bounds[i], len(texts[i]))
-        out[i] = b"" if gone.all() else texts[i][:begin[0]] + b"".join(
-            texts[i][begin[k]:begin[k + 1]] for k in np.flatnonzero(~gone))
+        out[i] = b"" if gone[here].all() else texts[i][:begin[0]] + b"".join(
+            texts[i][begin[k]:begin[k + 1]] for k in np.flatnonzero(~gone[here]))
     return out, lines, lost
 
 
-def _with_spans(docs: DataFrame, size: int, min_words: int) -> DataFrame:
-    spans = repeated_spans(docs, size, min_words).select(F.col("row_key").alias("_row_key"), F.col("spans").alias("_spans"))
-    return docs.withColumn("_row_key", row_key()).join(spans, "_row_key", "left").drop("_row_key")
+def _with_repeats(docs: DataFrame, size: int) -> DataFrame:
+    """``docs`` with a column _repeated: hashes of the windows that earlier documents have."""
+    found = stored(repeated_windows(docs, size), "repeated-windows").groupBy(F.col("row_key").alias("_row_key")).agg(
+        F.flatten(F.collect_list("hashes")).alias("_repeated"))
+    return docs.withColumn("_row_key", row_key()).join(found, "_row_key", "left").drop("_row_key")
 
 
-def report_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def report_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """doc_id, n_lines, n_removed (lines cut or shortened) and text (without repeated passages) of each document.
 
     Null texts stay null, with no lines. Rows repeated in id and text count as one document, so they do not repeat each
@@ -190,18 +217,18 @@ def report_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                texts, lines, lost = cut_lines(utf8(part.column("text")), part.column("_spans").to_pylist())
+                texts, lines, lost = cut_lines(utf8(part.column("text")), part.column("_repeated"), size)
                 null = part.column("text").is_null().to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(lines), pa.array(lost), pa.array(texts, pa.binary(), mask=null).cast(pa.string())],
                     ["doc_id", "n_lines", "n_removed", "text"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(_with_spans(docs.select("doc_id", "text"), size, min_words), cut,
+    return map_batches(_with_repeats(docs.select("doc_id", "text"), size), cut,
                        f"doc_id {kind}, n_lines bigint, n_removed bigint, text string")
 
 
-def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """``docs`` with repeated lines and passages cut from the texts; a document of which nothing is left goes.
 
     All columns stay, and ``n_chars``, if there is one, follows a changed text. Null and empty texts stay as they are.
@@ -211,7 +238,7 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                texts, _, lost = cut_lines(utf8(part.column("text")), part.column("_spans").to_pylist())
+                texts, _, lost = cut_lines(utf8(part.column("text")), part.column("_repeated"), size)
                 changed = lost > 0
                 arrays = {n: part.column(n) for n in schema.names}
                 old = arrays["text"]
@@ -223,4 +250,4 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, min_words: in
                 yield pa.RecordBatch.from_arrays(list(arrays.values()), schema.names).filter(
                     pa.array([not c or bool(t.strip()) for t, c in zip(texts, changed)], pa.bool_()))
 
-    return map_batches(_with_spans(docs, size, min_words), cut, schema)
+    return map_batches(_with_repeats(docs, size), cut, schema)

@@ -117,8 +117,6 @@ def test_repeated_lines_equal_brute_force(spark):
         n_words = [len(WORD.findall(x)) for _, x in pieces]
         heads = [k for k in range(len(pieces)) if not k or pieces[k][0] != pieces[k - 1][0]] + [len(pieces)]
         spans = {(a, heads[min(k + 3, len(lines))]) for k, a in enumerate(heads[:max(1, len(lines) - 2)]) if lines}
-        if len(lines) < 3 and sum(n_words) < 10:
-            spans = set()
         total = [0, *accumulate(n_words)]
         runs = ((a, bisect_left(total, total[a] + 20)) for a in range(len(pieces)))
         spans |= {(a, b) for a, b in runs if b <= len(pieces)}
@@ -157,7 +155,7 @@ def test_short_lines_go_if_three_repeat(spark):
     menu = "Home\nNews\nContact"
     texts = [f"first text\n{menu}", f"{menu}\nsecond text", "Home\nNews", "Home\nNews", "第一行\n第二行\n第三行", "第一行\n第二行\n第三行\n其他"]
     found = {r.doc_id: r.text for r in line_dedup.report_repeated_lines(made_documents(spark, texts)).collect()}
-    assert [found[i] for i in range(6)] == [texts[0], "second text", "Home\nNews", "Home\nNews", texts[4], "其他"]
+    assert [found[i] for i in range(6)] == [texts[0], "second text", "Home\nNews", "", texts[4], "其他"]
 
 
 def jump(key: int, shards: int) -> int:
