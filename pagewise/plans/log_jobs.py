@@ -106,8 +106,7 @@ def endpoint_health(endpoints: DataFrame, calls: DataFrame, as_of: str) -> DataF
     stats = (before.groupBy("api_id").agg(F.count("*").alias("requests"),
                                           F.count_if(F.col("success")).alias("_ok"),
                                           F.max(F.when(F.col("success"), F.col("ts"))).alias("_last_ok")))
-    episodes = K.outage_episodes(categorized_calls(before)).where(
-        (F.col("variant") == "breaker") & F.col("end").isNull())
+    episodes = K.outage_episodes(categorized_calls(before), ("breaker",)).where(F.col("end").isNull())
     open_ = episodes.select("api_id").distinct().withColumn("breaker_open", F.lit(True))
     df = (endpoints.select("api_id").join(stats, "api_id", "left").join(open_, "api_id", "left")
           .withColumn("requests", F.coalesce(F.col("requests"), F.lit(0)).cast("bigint"))
