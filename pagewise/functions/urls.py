@@ -107,6 +107,18 @@ def build_query(params: Column) -> Column:
                                                                 encode(e["value"]))), "&")
 
 
+def set_params(url: Column, params: dict[str, Column]) -> Column:
+    """``url`` with query parameters set at the end, in place of any of the same name; a null value leaves all as it is."""
+    for name, value in params.items():
+        query = F.regexp_extract(url, r"^[^?]*\?(.*)$", 1)
+        label = lambda p: F.coalesce(decode(F.substring_index(p, "=", 1)), F.substring_index(p, "=", 1))
+        kept = F.filter(F.split(query, "&"), lambda p: (p != "") & (label(p) != name))
+        text = F.replace(encode(value.cast("string")), F.lit("+"), F.lit("%20"))
+        new = F.array_join(F.concat(kept, F.array(F.concat(F.lit(f"{name}="), text))), "&")
+        url = F.when(value.isNull(), url).otherwise(F.concat(F.regexp_extract(url, r"^([^?]*)", 1), F.lit("?"), new))
+    return url
+
+
 def strip_query(url: Column) -> Column:
     return F.regexp_extract(url, r"^([^?#]*)", 1)
 

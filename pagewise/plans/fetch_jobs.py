@@ -1,54 +1,16 @@
-"""Network jobs: send planned requests, and crawl every target from its resume position."""
+"""Network jobs: send planned requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagewise.functions import templates as TM
-from pagewise.functions import urls as U
-from pagewise.plans import request_jobs as RQ
-from pagewise.plans import scan_jobs
 from pagewise.sources import http
 from pagewise.sources import tables
 
 
 def fetch(spark: SparkSession, folder: str, transport: http.Transport | None = None,
           policy: http.RetryPolicy | None = None) -> DataFrame:
-    """Send every planned request; one row per request, failures included."""
-    req = tables.planned(spark, folder)
+    """Send every planned request, with its endpoint's retry codes; one row per request, failures included."""
+    codes = tables.endpoints(spark, folder).select("api_id", "retry_codes")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return http.fetch_requests(req, transport, policy, partitions=n)
-
-
-def crawl_seeds(spark: SparkSession, folder: str) -> DataFrame:
-    """One seed per target: its first request, resumed from the latest stored cursor."""
-    eps, tg = tables.endpoints(spark, folder), tables.targets(spark, folder)
-    first = RQ.build_requests_df(tg, eps)
-    cursors = scan_jobs.latest_cursors(spark, folder).select("target_id", "cursor", "source")
-    vals = RQ.target_values(tg, eps, trim_offset=True).select(
-        "target_id", F.map_filter("values", lambda k, v: k != "offset").alias("vars_only"), "base_url", "path",
-        "query_params")
-    template = TM.fill(RQ.join_url(F.col("base_url"), F.col("path")), F.col("vars_only"))
-    q = RQ.query_pairs(F.col("query_params"))
-    template = F.when(q == "", template).otherwise(
-        F.concat(template, F.when(F.instr(template, "?") > 0, F.lit("&")).otherwise(F.lit("?")), q))
-    seeds = (first.join(vals.select("target_id", template.alias("url_template"), "base_url", "vars_only"), "target_id")
-             .join(cursors, "target_id", "left")
-             .join(eps.select("api_id", "offset_mode", "pagination_type", "data_pointer", "next_page_pointer",
-                              "offset_pointer", "page_size", "request_body"), "api_id", "left")
-             .withColumn("body_template", TM.fill(F.col("request_body"), F.col("vars_only"))))
-    resumed = F.col("source") == "commit"
-    odata_resume = resumed & (F.col("offset_mode") == "ODATA_PAGINATION") & F.col("cursor").startswith("/")
-    url = (F.when(odata_resume, F.concat(U.origin(F.col("base_url")), F.col("cursor")))
-           .when(resumed & F.col("cursor").isNotNull(), F.replace(F.col("url_template"), F.lit("${offset}"), F.col("cursor")))
-           .otherwise(F.col("url")))
-    return seeds.withColumn("url", url).withColumn("offset", F.col("cursor"))
-
-
-def crawl_endpoints(spark: SparkSession, folder: str, transport: http.Transport | None = None,
-                    policy: http.RetryPolicy | None = None) -> DataFrame:
-    """Fetch each target's pages from the live API until no page follows; one row per response."""
-    seeds = crawl_seeds(spark, folder)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return http.crawl(seeds.repartition(n, "target_id"), transport, policy)
+    return http.fetch_requests(tables.planned(spark, folder).join(codes, "api_id", "left"), transport, policy, partitions=n)
