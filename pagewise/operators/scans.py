@@ -129,21 +129,22 @@ def link_header(pp: DataFrame) -> DataFrame:
 
 
 def snapshot_runs(pp: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """Per (target, run): pages, total_pages, records, complete and the largest mark."""
+    """Per (target, run): pages, total_pages, records, complete, the first page's time and the largest mark."""
     tp = F.when(J.kind(J.field(F.col("doc"), "total_pages")) == "number",
                 F.try_variant_get(J.field(F.col("doc"), "total_pages"), "$", "double").cast("bigint"))
-    agg = (pp.withColumn("_tp", tp).groupBy(*RUN_KEY, "api_id")
-           .agg(F.count_distinct("page_no").alias("pages"), F.max("_tp").alias("total_pages"),
-                F.sum("n_records").alias("records"), F.max("page_no").alias("_maxp"),
-                F.collect_set("page_no").alias("_nos")))
-    n = F.coalesce(F.col("total_pages"), F.col("_maxp"))
-    in_range = F.size(F.filter(F.col("_nos"), lambda p: (p >= 1) & (p <= n)))
-    out = agg.withColumn("complete", F.coalesce(in_range == n, F.lit(False)) & (n >= 1))
+    run = Window.partitionBy(*RUN_KEY)
+    rows = pp.select(*RUN_KEY, "api_id", "page_no", "n_records", "fetched_at", tp.alias("_tp"))
+    rows = rows.withColumn("_n", F.coalesce(F.max("_tp").over(run), F.max("page_no").over(run)))
+    # each page number has one winning page, so as many pages in range as there should be means that none is missing
+    out = (rows.groupBy(*RUN_KEY, "api_id")
+           .agg(F.count(F.lit(1)).alias("pages"), F.max("_tp").alias("total_pages"), F.sum("n_records").alias("records"),
+                F.min("fetched_at").alias("read_at"),
+                ((F.count_if(F.col("page_no").between(1, F.col("_n"))) == F.max("_n")) & (F.max("_n") >= 1)).alias("complete")))
     if records is not None:
         marks = (records.groupBy(*RUN_KEY)
                  .agg(F.max(J.text(J.at_pointer(F.col("record"), F.col("offset_pointer")))).alias("max_mark")))
         out = out.join(marks, RUN_KEY, "left")
-    return out.drop("_maxp", "_nos")
+    return out
 
 
 def offset_limit_plan(pp: DataFrame) -> DataFrame:

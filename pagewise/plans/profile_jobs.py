@@ -9,6 +9,7 @@ from pagewise.functions import json as J
 from pagewise.functions import shapes as SH
 from pagewise.operators import batches as B
 from pagewise.operators import records as R
+from pagewise.operators import schemas
 from pagewise.sources import responses as RS
 from pagewise.sources import tables
 
@@ -38,3 +39,9 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def process_batches(spark: SparkSession, folder: str) -> DataFrame:
     return B.process_batches(tables.pages(spark, folder))
+
+
+def infer_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """One merged, typed schema per endpoint, nested fields included."""
+    recs = R.records_of(tables.pages(spark, folder), tables.endpoints(spark, folder))
+    return schemas.infer_schemas(recs.select("api_id", J.json_text(F.col("record")).alias("value")))

@@ -16,15 +16,15 @@ def snapshot_api_ids(endpoints: DataFrame) -> DataFrame:
     return endpoints.where(F.col("offset_mode") == "SNAPSHOT_PAGINATION").select("api_id")
 
 
-def complete_run_records(pages: DataFrame, endpoints: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(complete runs ranked newest first per target, their records keyed by id text).
+def complete_run_records(pages: DataFrame, endpoints: DataFrame, latest_runs: int | None = 2) -> tuple[DataFrame, DataFrame]:
+    """(complete runs ranked newest first per target, records of the latest ones, or of all, keyed by id text).
 
     An id repeated within a run keeps the record of the largest (page_no, pos);
     records without an id are left out.
     """
     snap_pages = pages.join(snapshot_api_ids(endpoints), "api_id", "left_semi")
     pp = S.page_records(snap_pages, endpoints)
-    runs = S.snapshot_runs(pp).where(F.col("complete")).select("target_id", "run_id")
+    runs = S.snapshot_runs(pp).where(F.col("complete")).select("target_id", "run_id", "read_at")
     w = Window.partitionBy("target_id").orderBy(F.col("run_id").desc())
     runs = runs.withColumn("rank", F.row_number().over(w))
     data = R.data_value(F.col("doc"), F.col("data_pointer"))
@@ -32,7 +32,7 @@ def complete_run_records(pages: DataFrame, endpoints: DataFrame) -> tuple[DataFr
     items = F.when(arr.isNotNull(), arr).when(J.present(data), F.array(data))
     recs = pp.select("target_id", "run_id", "page_no", F.posexplode(items).alias("pos", "record"))
     recs = recs.withColumn("record_id", J.text(J.field(F.col("record"), "id"))).where(F.col("record_id").isNotNull())
-    recs = recs.join(runs.where(F.col("rank") <= 2), ["target_id", "run_id"])
+    recs = recs.join(runs.where(F.col("rank") <= latest_runs) if latest_runs else runs, ["target_id", "run_id"])
     latest = F.max_by(F.struct(J.json_text(F.col("record")).alias("record"), "run_id", "rank"),
                       F.struct("page_no", "pos"))
     keyed = (recs.groupBy("target_id", "run_id", "record_id").agg(latest.alias("r"))
@@ -131,3 +131,28 @@ def new_since_mark(spark: SparkSession, folder: str) -> DataFrame:
     df = recs.join(stored, "target_id", "left")
     keep = _blank("mark") | _blank("stored_mark") | F.coalesce(_compare_greater(F.col("mark"), F.col("stored_mark")), F.lit(False))
     return df.where(keep).select("page_id", F.col("pos").cast("int").alias("pos"), "target_id", "mark", "stored_mark")
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every snapshot record, with the time it held.
+
+    A version is an unbroken series of a target's complete runs that return the id with an equal record. It holds from its first
+    run until the next complete run after its last one, which changed the record or no longer had it; open versions are current.
+    """
+    runs, keyed = complete_run_records(tables.pages(spark, folder), tables.endpoints(spark, folder), latest_runs=None)
+    in_order = Window.partitionBy("target_id").orderBy("run_id")
+    times = runs.select("target_id", "run_id", "read_at", F.lead("read_at").over(in_order).alias("next_at"))
+    of_id = Window.partitionBy("target_id", "record_id").orderBy("run_id")
+    # ranks count down by one from run to run
+    goes_on = (F.lag("rank").over(of_id) == F.col("rank") + 1) & (F.lag("record").over(of_id) == F.col("record"))
+    rows = keyed.withColumn("new", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    rows = rows.withColumn("version", F.sum("new").over(of_id).cast("int"))
+    versions = rows.groupBy("target_id", "record_id", "version").agg(
+        F.first("record").alias("record"), F.min("run_id").alias("from_run"), F.max("run_id").alias("to_run"),
+        F.max("rank").alias("first_rank"), F.min("rank").alias("last_rank"))
+    follows = F.lead("first_rank").over(Window.partitionBy("target_id", "record_id").orderBy("version")) == F.col("last_rank") - 1
+    start = times.select("target_id", F.col("run_id").alias("from_run"), F.col("read_at").alias("valid_from"))
+    end = times.select("target_id", F.col("run_id").alias("to_run"), F.col("next_at").alias("valid_to"))
+    ended = F.when(F.col("last_rank") > 1, F.when(F.coalesce("follows", F.lit(False)), "changed").otherwise("removed"))
+    return (versions.withColumn("follows", follows).join(start, ["target_id", "from_run"]).join(end, ["target_id", "to_run"])
+            .select("target_id", "record_id", "version", "record", "from_run", "to_run", "valid_from", "valid_to", ended.alias("ended")))
