@@ -70,7 +70,8 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     fixed = F.filter("spans", lambda s: s["kind"].isin(*private_data.FIXED_KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, private_data.FIXED_KINDS), sha256(listed(fixed)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, private_data.FIXED_KINDS), sha256(listed(fixed)).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), *map(count, private_data.LEARNED_KINDS))
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,9 @@ import math
 import random
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
+from operator import ne
 
 #: Kinds whose format alone decides, in the order in which spans at one place are listed.
 FIXED_KINDS = ("email", "ip", "card", "phone")
@@ -14,11 +16,15 @@ FIXED_KINDS = ("email", "ip", "card", "phone")
 LEARNED_KINDS = ("secret", "iban", "national_id")
 KINDS = FIXED_KINDS + LEARNED_KINDS
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+#: What stands before and after the @ of an e-mail address.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+#: Addresses start where a number starts, so each number is looked at once.
+IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
+HEX = set(string.hexdigits)
 
 #: High-recall proposals for the learned kinds, each with a digit. They may overlap.
 PROPOSALS = (
@@ -40,10 +46,22 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Each mailbox, @ and domain with a dot, leftmost first. Looks out from each @, so long words cost no more than others."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        domain = DOMAIN.match(text, at + 1)
+        start = free + len(text[free:at].rstrip(MAILBOX))
+        free = at + 1
+        if domain and start < at:
+            yield start, domain.end()
+            free = domain.end()
+        at = text.find("@", free)
+
+
 def fixed_spans(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans of the kinds that format and checksum decide, leftmost first and without overlap within a kind."""
-    if "@" in text:
-        yield from (("email", *m.span()) for m in EMAIL.finditer(text))
+    yield from (("email", *span) for span in emails(text))
     if not DIGIT.search(text):
         return
     for m in IP.finditer(text):
@@ -76,13 +94,14 @@ def iban_checks(value: str) -> bool:
 def describe(text: str, kind: str, start: int, end: int) -> list[float]:
     """Format and context of a candidate as numbers."""
     value, before = text[start:end], text[max(0, start - 24):start]
-    n = len(value)
-    counts = [value.count(c) for c in set(value)]
-    classes = ["d" if c in string.digits else "u" if c.isupper() else "l" if c.islower() else "s" for c in value]
+    n, counts = len(value), Counter(value)
+    class_of = {c: "d" if c in string.digits else "u" if c.isupper() else "l" if c.islower() else "s" for c in counts}
+    share = lambda kind: sum(k for c, k in counts.items() if class_of[c] == kind) / n
+    classes = value.translate({ord(c): k for c, k in class_of.items()})
     return [
-        float(KINDS.index(kind)), float(n), classes.count("d") / n, classes.count("u") / n, classes.count("l") / n,
-        classes.count("s") / n, -sum(c / n * math.log2(c / n) for c in counts),
-        sum(a != b for a, b in zip(classes, classes[1:])) / n, float(all(c in string.hexdigits for c in value)),
+        float(KINDS.index(kind)), float(n), share("d"), share("u"), share("l"), share("s"),
+        -sum(c / n * math.log2(c / n) for c in counts.values()),
+        sum(map(ne, classes, classes[1:])) / n, float(counts.keys() <= HEX),
         float(bool(SECRET_NAMES.search(before))), float(bool(ID_NAMES.search(before))),
         float(before.rstrip("\"' ")[-1:] in ("=", ":")), float(before[-1:] in ("\"", "'")),
         float(kind == "iban" and iban_checks(value)),

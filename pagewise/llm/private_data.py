@@ -38,11 +38,13 @@ class PrivateDataFinder:
             scores = self.trees.score(np.array([describe(text, *c) for c in found]))
             good = sorted(((s, c) for s, c in zip(scores.tolist(), found) if s >= self.thresholds[c[0]]),
                           key=lambda x: (-x[0], x[1][1] - x[1][2], x[1][1]))
-            taken = [(a, b) for _, a, b, _ in fixed]
+            taken = bytearray(len(text))
+            for _, start, end, _ in fixed:
+                taken[start:end] = b"\1" * (end - start)
             for score, (kind, start, end) in good:
-                if all(end <= a or start >= b for a, b in taken):
+                if taken.find(1, start, end) < 0:
                     fixed.append((kind, start, end, score))
-                    taken.append((start, end))
+                    taken[start:end] = b"\1" * (end - start)
         return sorted(fixed, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
@@ -89,4 +91,4 @@ def redact(docs: DataFrame, finder: PrivateDataFinder | None = None) -> DataFram
     return replace_texts(docs, lambda texts: [clean(t) for t in texts])
 
 
-__all__ = ["FIXED_KINDS", "KINDS", "PrivateDataFinder", "find_private_data", "redact", "train_finder"]
+__all__ = ["FIXED_KINDS", "KINDS", "LEARNED_KINDS", "PrivateDataFinder", "find_private_data", "redact", "train_finder"]

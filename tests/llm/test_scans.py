@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings, strategies as st
 
 from pagewise.llm import decontamination, license_scan, private_data, quality_rules
 from pagewise.llm.license_templates import NOTICES, PHRASES
-from pagewise.llm.private_candidates import made_up_examples, passes_luhn
+from pagewise.llm.private_candidates import fixed_spans, made_up_examples, passes_luhn
 from pagewise.llm.suffix_automaton import SuffixAutomaton, plain_words
 from tests.llm.made_texts import made_documents, made_texts
 
@@ -125,6 +127,27 @@ def test_values_after_the_name_of_a_secret(before, value, after):
     assert [(kind, a, b) for kind, a, b, _ in found] == [("secret", len(before), len(before + value))]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("a1.@-_+ 0295%()é\n", max_size=60) | st.lists(st.sampled_from(
+    ["a@b.c", "x", "@", ".", "_d@e.f", "1.2.3.4", "256", "+12", "4111111111111111", " ", "-", "0", "007", "(", "z--"]), max_size=12).map("".join))
+def test_fixed_formats_equal_plain_patterns(text):
+    """The patterns as they are meant, which take long for long words."""
+    found = lambda kind, pattern, good: [(kind, *m.span()) for m in re.finditer(pattern, text) if good(re.sub("[^0-9.]", "", m[0]))]
+    digits = lambda value: value.replace(".", "")
+    want = found("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True)
+    want += found("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split(".")))
+    want += found("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(v) <= 19 and passes_luhn(v))
+    want += found("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15)
+    assert list(fixed_spans(text)) == want
+
+
+@pytest.mark.parametrize("word", ["a", "7", "a1", "x@", "1.", "a@b.c ", "pwd=;", "+1 "])
+def test_very_long_words_take_no_longer(word):
+    start = time.process_time()
+    found = private_data.train_finder().find("me@made.example " + word * (1_000_000 // len(word)))
+    assert found[0][:3] == ("email", 0, 15) and time.process_time() - start < 20  # minutes to hours if time grew with the square
+
+
 def test_private_model_on_unseen_examples():
     finder, right, total = private_data.train_finder(), 0, 0
     for text, _, start, end, label in made_up_examples(2000, seed=99):
