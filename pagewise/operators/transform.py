@@ -85,13 +85,28 @@ def sorted_names(flags: Mapping[str, Column]) -> Column:
 # mapping
 
 
+@dataclass(frozen=True)
+class Validation:
+    required: bool = False
+    pattern: str | None = None
+    min_length: int = 0
+    max_length: int = 0
+    default: object | None = None
+
+
 @dataclass(frozen=True)
 class FieldMapping:
-    """Source path -> target path (dotted targets build nested objects)."""
+    """Source path -> target path (dotted targets build nested objects).
+
+    A value is cast, then put in place of ``${value}`` in the template, then validated. One that
+    fails takes the mapping's default, as a missing or null source does.
+    """
     source: str
     target: str
     cast: str | None = None
     default: object | None = None
+    template: str | None = None
+    validation: Validation | None = None
 
 
 def _default_variant(default: object | None) -> Column:
@@ -100,12 +115,27 @@ def _default_variant(default: object | None) -> Column:
     return F.lit(default).cast("variant")
 
 
-def mapped_value(record: Column, m: FieldMapping) -> Column:
+def checked_value(record: Column, m: FieldMapping) -> tuple[Column, Column]:
+    """(the mapping's value, NULL if there is none or it failed; whether it failed).
+
+    The value is text with a template or a validation, else of the type of the cast, else Variant.
+    """
     src = J.field(record, m.source)
-    value = F.when(J.present(src), src)
+    value, failed = F.when(J.present(src), src), F.lit(False)
     if m.cast:
-        value = F.when(J.present(src), cast_value(src, m.cast).cast("variant"))
-    return F.coalesce(value, _default_variant(m.default))
+        value = F.when(J.present(src), cast_value(src, m.cast))
+        failed = cast_failed(src, value)
+    if m.template or m.validation:
+        value = value.cast("string") if m.cast else J.text(value)
+    if m.template:
+        value = F.replace(F.lit(m.template), F.lit("${value}"), value)
+    if m.validation:
+        failed = failed | validation_failed(value, m.validation)
+    return F.when(~failed, value), failed
+
+
+def mapped_value(record: Column, m: FieldMapping) -> Column:
+    return F.coalesce(checked_value(record, m)[0].cast("variant"), _default_variant(m.default))
 
 
 def _nest(entries: list[tuple[list[str], Column]]) -> Column:
@@ -138,15 +168,6 @@ def map_fields(record: Column, mappings: list[FieldMapping],
 # validation
 
 
-@dataclass(frozen=True)
-class Validation:
-    required: bool = False
-    pattern: str | None = None
-    min_length: int = 0
-    max_length: int = 0
-    default: object | None = None
-
-
 def validation_failed(value_text: Column, rule: Validation) -> Column:
     """Required fails on NULL; pattern and length fail on a present value that does not fit."""
     checks = []

@@ -234,6 +234,27 @@ def map_fields(spark: SparkSession, folder: str) -> DataFrame:
                        J.json_text(T.map_fields(F.col("record"), mappings)).alias("out"))
 
 
+#: The form orders are stored in.
+ORDER_FORM = [
+    T.FieldMapping("id", "order_ref", cast="long", template="ORD-${value}", validation=T.Validation(pattern="ORD-[0-9]+")),
+    T.FieldMapping("customer.email", "buyer", cast="string", validation=T.Validation(pattern="[^@ ]+@[^@ ]+"), default="unknown"),
+    T.FieldMapping("total", "amount", cast="double"),
+    T.FieldMapping("priority", "priority", cast="string", validation=T.Validation(max_length=10), default="OTHER"),
+]
+
+
+@_each_record_once
+def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order in one fixed form, with the names of the fields whose value failed and took the default."""
+    values, failed = {}, {}
+    for m in ORDER_FORM:
+        value, failed[m.target] = T.checked_value(F.col("record"), m)
+        values[m.target] = F.coalesce(value, F.lit(m.default))
+    return _records(spark, folder, ["orders"]).select(
+        "page_id", F.col("pos").cast("int").alias("pos"), *[v.alias(name) for name, v in values.items()],
+        T.sorted_names(failed).alias("violations"))
+
+
 @_each_record_once
 def cast_fields(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder, ["products", "orders"])
