@@ -68,6 +68,39 @@ def test_near_duplicates_equal_brute_force(spark, width, percent, group):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in want}
 
 
+def ties_of(spark, texts: list[str], percent: int, **options) -> set:
+    docs = made_documents(spark, texts)
+    sets, ties = stored(jaccard_join.summarise(docs, 5), "sets"), stored(jaccard_join.tie_blocks(docs, 5, percent), "ties")
+    assert ties.limit(1).count()
+    found = jaccard_join.plausible_ties(ties, sets, percent, **options)
+    return {(r.node, r.component) for r in connected_components(found).collect()}
+
+
+def test_long_unlike_texts_with_common_phrases_are_not_tied(spark):
+    rng = random.Random(3)
+    phrases = [" ".join(f"p{i}_{k}" for k in range(5)) for i in range(400)]
+    texts = [" ".join(rng.choice(phrases) if rng.random() < 0.05 else f"w{rng.randrange(10**6)}" for _ in range(6000)) for _ in range(30)]
+    assert ties_of(spark, texts, 80) == set()
+
+
+def test_near_duplicates_with_sketches_of_unlike_width(spark):
+    words = [f"w{i}" for i in range(2100)]
+    texts = [" ".join(words), " ".join(words[:2000]), " ".join(reversed(words))]
+    rows = jaccard_join.near_duplicates(made_documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows if r.doc_id in (0, 1, 2)} == {0: 0, 1: 0, 2: 2}
+
+
+def test_wide_blocks_are_tied_alike_in_lots(spark):
+    rng = random.Random(5)
+    texts = []
+    for family in range(12):  # all texts have the same widespread words, so families of near copies share blocks
+        base = [f"c{i}" for i in range(20)] + [f"f{family}_{i}" for i in range(20)]
+        texts += [" ".join(base[:k] + [f"v{rng.randrange(9)}"] + base[k:]) for k in range(22, 40, 3)]
+    whole = ties_of(spark, texts, 50)
+    assert len({component for _, component in whole}) > 1
+    assert ties_of(spark, texts, 50, block_nodes=5) == whole
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = ["a b c d e f g", None, "a b  c d e f G", "", "other words are here today friend", None, "a b c d e f g"]
     kept = jaccard_join.drop_near_duplicates(made_documents(spark, texts))
